@@ -12,6 +12,8 @@ skew handling splitting the partition of an account that owns many sessions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,15 @@ from sessionkit.functions.keys import surrogate_key
 from sessionkit.sources.schemas import FACT_COLUMNS, STAGE_COLUMNS, USER_ATTRIBUTES, WIDE_COLUMNS
 
 
-def stage_activity(validated: DataFrame) -> DataFrame:
+def stage_activity(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Project validated sessions to the staging shape and add the hashed
     keys: ``session_id`` of (user, login), ``transact_id`` of (user, login,
-    product). Repeated rows stay."""
+    product). Repeated rows stay. ``keep`` carries extra columns in front."""
     keys = {
         "session_id": surrogate_key("user_id", "login_time"),
         "transact_id": surrogate_key("user_id", "login_time", "product_name"),
     }
-    return validated.withColumns(keys).select(*STAGE_COLUMNS)
+    return validated.withColumns(keys).select(*keep, *STAGE_COLUMNS)
 
 
 def dim_user(validated: DataFrame, active_only: bool = True, with_updated: bool = False) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionkit.operators import cleaning, features, model, quality, reports
+from sessionkit.config import work_dir
+from sessionkit.operators import cleaning, features, incremental, model, quality, reports
+from sessionkit.sources.files import run_stamp
 from sessionkit.sources.schemas import ORDER_COLUMNS
 from sessionkit.sources.tables import read_activity_batches, read_activity_raw
 
@@ -310,3 +312,48 @@ def prepare_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.enrich_activity(_cleaned(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------------------
+# Incremental loads
+
+
+def _keyed_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    initial = incremental.keyed_sessions(read_activity_raw(spark, tables_dir))
+    batches = incremental.keyed_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
+    return initial, batches
+
+
+def _state_dir(spark: SparkSession, name: str) -> str:
+    return work_dir(spark, name, run_stamp())
+
+
+def incremental_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    initial, batches = _keyed_inputs(spark, tables_dir)
+    path = _state_dir(spark, "incremental_session_load")
+    return incremental.load_incrementally(spark, path, initial, batches, watermark=True).current()
+
+
+def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    initial, batches = _keyed_inputs(spark, tables_dir)
+    path = _state_dir(spark, "upsert_sessions")
+    return incremental.load_incrementally(spark, path, initial, batches, watermark=False).current()
+
+
+def new_since_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.new_since_watermark(*_keyed_inputs(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.late_arrivals(*_keyed_inputs(spark, tables_dir))
+
+
+def batch_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.status_changes(*_keyed_inputs(spark, tables_dir))
+
+
+def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    initial = cleaning.validate_sessions(read_activity_raw(spark, tables_dir))
+    batches = cleaning.validate_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
+    path = _state_dir(spark, "refresh_dim_user")
+    return incremental.refresh_user_dimension(spark, path, initial, batches).current()

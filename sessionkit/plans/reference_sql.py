@@ -551,6 +551,76 @@ FROM (SELECT stream_partition, payload, received_at,
 GROUP BY stream_partition"""
 
 
+# ---------------------------------------------------------------------------
+# Incremental loads, stated without iteration: a batch's watermark is the
+# greatest login among the initial rows and all earlier batches.
+
+_KEYED = f"""
+k0 AS (SELECT 0 AS batch_no, * FROM ({_parsed_rows('activity_raw')}) WHERE {_VALID}),
+kb AS (SELECT * FROM ({_parsed_rows('activity_batches', 'batch_no,')}) WHERE {_VALID}),
+keyed AS (
+  SELECT batch_no, user_id, product_name, login_time, logout_time, price, purchase_status, is_active,
+         account_updated, {_key('user_id', 'login_time')} AS session_id,
+         {_key('user_id', 'login_time', 'product_name')} AS transact_id
+  FROM (SELECT * FROM k0 UNION ALL SELECT * FROM kb)),
+marks AS (
+  SELECT b.batch_no, (SELECT max(login_time) FROM keyed k WHERE k.batch_no < b.batch_no) AS watermark
+  FROM (SELECT DISTINCT batch_no FROM keyed WHERE batch_no > 0) b)"""
+
+_WINNER = (
+    "account_updated DESC NULLS LAST, transact_id DESC NULLS LAST, price DESC NULLS LAST, "
+    "logout_time DESC NULLS LAST, purchase_status DESC NULLS LAST, is_active DESC NULLS LAST"
+)
+
+
+def _final_target(applied_filter: str) -> str:
+    return f"""WITH {_KEYED},
+applied AS (
+  SELECT k.* FROM keyed k LEFT JOIN marks m ON k.batch_no = m.batch_no
+  WHERE k.batch_no = 0 OR ({applied_filter})),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY batch_no DESC, {_WINNER}) AS rn FROM applied)
+SELECT session_id, user_id, login_time, logout_time, product_name, price, purchase_status, account_updated,
+       is_active, CAST(batch_no AS INTEGER) AS loaded_batch
+FROM ranked WHERE rn = 1"""
+
+
+INCREMENTAL_SESSION_LOAD_SQL = _final_target("m.watermark IS NULL OR k.login_time > m.watermark")
+
+UPSERT_SESSIONS_SQL = _final_target("true")
+
+NEW_SINCE_WATERMARK_SQL = f"""WITH {_KEYED}
+SELECT CAST(k.batch_no AS INTEGER) AS batch_no, k.session_id, k.login_time, k.purchase_status, m.watermark
+FROM keyed k JOIN marks m ON k.batch_no = m.batch_no
+WHERE m.watermark IS NULL OR k.login_time > m.watermark"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_KEYED},
+first_seen AS (SELECT session_id, min(batch_no) AS first_b FROM keyed GROUP BY session_id),
+rows AS (
+  SELECT k.batch_no, k.login_time, m.watermark, f.first_b,
+         m.watermark IS NOT NULL AND k.login_time <= m.watermark AS rejected
+  FROM keyed k JOIN marks m ON k.batch_no = m.batch_no JOIN first_seen f ON k.session_id = f.session_id)
+SELECT CAST(batch_no AS INTEGER) AS batch_no, count(*) AS valid_rows, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE rejected AND login_time = watermark) AS at_watermark,
+       count(*) FILTER (WHERE rejected AND first_b < batch_no) AS resent,
+       max(CASE WHEN rejected THEN CAST(date_diff('microsecond', login_time, watermark) AS DOUBLE) / 3.6e9 END)
+         AS max_lateness_hours
+FROM rows GROUP BY batch_no ORDER BY batch_no"""
+
+BATCH_STATUS_CHANGES_SQL = f"""WITH {_KEYED},
+versions AS (
+  SELECT session_id, batch_no, purchase_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id, batch_no ORDER BY {_WINNER}) AS rn FROM keyed)
+  WHERE rn = 1),
+chained AS (
+  SELECT session_id, batch_no, purchase_status AS new_status,
+         lag(purchase_status) OVER (PARTITION BY session_id ORDER BY batch_no) AS old_status,
+         lag(batch_no) OVER (PARTITION BY session_id ORDER BY batch_no) AS prev_b
+  FROM versions)
+SELECT session_id, CAST(batch_no AS INTEGER) AS batch_no, old_status, new_status FROM chained
+WHERE prev_b IS NOT NULL AND old_status IS DISTINCT FROM new_status"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -597,4 +667,9 @@ def reference_sql() -> dict[str, str]:
         "user_profile_conflicts": USER_PROFILE_CONFLICTS_SQL,
         "top_user_agents": TOP_USER_AGENTS_SQL,
         "raw_type_violations": RAW_TYPE_VIOLATIONS_SQL,
+        "incremental_session_load": INCREMENTAL_SESSION_LOAD_SQL,
+        "upsert_sessions": UPSERT_SESSIONS_SQL,
+        "new_since_watermark": NEW_SINCE_WATERMARK_SQL,
+        "late_arrivals": LATE_ARRIVALS_SQL,
+        "batch_status_changes": BATCH_STATUS_CHANGES_SQL,
     }
