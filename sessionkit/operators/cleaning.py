@@ -42,11 +42,14 @@ def add_transaction_id(df: DataFrame, user_col: str = "user_id", login_col: str
     return df.withColumn("transact_id", transaction_id(user_col, login_col))
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip leading and trailing whitespace from every text column."""
+def trim_strings(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Strip leading and trailing whitespace from every text column (except
+    those in ``exclude``)."""
     return df.select(
         *[
-            strip_ws(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            strip_ws(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) and f.name not in exclude
+            else F.col(f.name)
             for f in df.schema.fields
         ]
     )
@@ -157,10 +160,17 @@ def filter_consistent_records(df: DataFrame) -> DataFrame:
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def typed_activity(raw: DataFrame) -> DataFrame:
+def typed_activity(raw: DataFrame, untrimmed: Sequence[str] = ()) -> DataFrame:
     """Raw records with ``transact_id`` added (from the untrimmed values) and
     every text column trimmed. The common start of every cleaning path."""
-    return trim_strings(add_transaction_id(raw))
+    return trim_strings(add_transaction_id(raw), exclude=untrimmed)
+
+
+def validated_columns(raw: DataFrame, keep: Sequence[str] = (), untrimmed: Sequence[str] = ()) -> DataFrame:
+    """Raw records typed, trimmed, parsed and recoded into the 26 cleaned
+    columns, with no row dropped; ``keep`` columns are carried in front and
+    ``untrimmed`` ones pass unchanged."""
+    return _validated_projection(typed_activity(raw, untrimmed), list(keep))
 
 
 def _validated_projection(typed: DataFrame, keep: Sequence[str]) -> DataFrame:

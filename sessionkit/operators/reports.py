@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionkit.functions.bands import engagement_band, price_band
+from sessionkit.functions.clock import hour_start
 from sessionkit.functions.measures import (
     half_up_div,
     mean_2dp,
@@ -55,7 +56,7 @@ def _ts_literal(value: dt.datetime | str) -> Column:
 
 def hour_of(col: str = "login_time") -> Column:
     """Timestamp truncated to the clock hour, kept zone-less."""
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    return hour_start(col)
 
 
 # ---------------------------------------------------------------------------

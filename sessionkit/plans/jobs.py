@@ -15,7 +15,8 @@ from sessionkit.config import work_dir
 from sessionkit.operators import cleaning, features, incremental, model, quality, reports
 from sessionkit.sources.files import run_stamp
 from sessionkit.sources.schemas import ORDER_COLUMNS
-from sessionkit.sources.tables import read_activity_batches, read_activity_raw
+from sessionkit.sources.tables import read_activity_batches, read_activity_raw, read_api_feed, table_path
+from sessionkit.streaming import aggregates, feed, ingest
 
 # The instant open accounts are measured against in lifecycle and freshness.
 AS_OF = "2025-01-01 00:00:00"
@@ -357,3 +358,81 @@ def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = cleaning.validate_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
     path = _state_dir(spark, "refresh_dim_user")
     return incremental.refresh_user_dimension(spark, path, initial, batches).current()
+
+
+# ---------------------------------------------------------------------------
+# The activity feed
+
+# Column order of ingested sessions: the key fields first, then the rest of
+# the validated columns.
+INGEST_LEAD = [
+    "feed_offset",
+    "user_id",
+    "transact_id",
+    "email",
+    "login_time",
+    "logout_time",
+    "session_duration_minutes",
+    "product_name",
+    "price",
+    "purchase_status",
+    "is_active",
+    "device_type",
+    "os",
+    "browser",
+]
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
+    return ingest.run_ingest(spark, table_path(tables_dir, "api_feed"), _state_dir(spark, "feed"))
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = spark.read.parquet(_ingested(spark, tables_dir).sessions)
+    return sessions.select(*INGEST_LEAD, *[c for c in sessions.columns if c not in INGEST_LEAD])
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = feed.feed_records(read_api_feed(spark, tables_dir))
+    return feed.quarantine(records).select("feed_offset", "reason")
+
+
+def feed_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_lag_stats(read_api_feed(spark, tables_dir))
+
+
+def _run_final_windows(spark: SparkSession, paths: ingest.IngestPaths) -> DataFrame:
+    result = aggregates.hourly_engagement_stream(aggregates.read_sessions_stream(spark, paths.sessions))
+    base = paths.sessions.rsplit("/", 1)[0]
+    out = f"{base}/hourly_engagement"
+    aggregates.write_final_windows(result, out, f"{paths.checkpoints}/hourly_engagement").awaitTermination()
+    return spark.read.schema(result.schema).parquet(out)
+
+
+def stream_hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingested(spark, tables_dir)
+    emitted = _run_final_windows(spark, paths)
+    return aggregates.with_open_windows(emitted, spark.read.parquet(paths.sessions))
+
+
+def _run_changelog(spark: SparkSession, paths: ingest.IngestPaths, name: str, build, keys: list[str]) -> DataFrame:
+    result = build(aggregates.read_sessions_stream(spark, paths.sessions))
+    base = paths.sessions.rsplit("/", 1)[0]
+    out = f"{base}/{name}"
+    aggregates.write_changelog(result, out, f"{paths.checkpoints}/{name}").awaitTermination()
+    return aggregates.read_changelog(spark, out, keys)
+
+
+def stream_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingested(spark, tables_dir)
+    return _run_changelog(spark, paths, "product_revenue", aggregates.product_revenue_stream, ["product_name"])
+
+
+def stream_user_sessions_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingested(spark, tables_dir)
+    return _run_changelog(spark, paths, "user_sessions", aggregates.user_sessions_stream, ["user_id"])
+
+
+def approx_daily_active_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingested(spark, tables_dir)
+    return _run_changelog(spark, paths, "daily_active_users", aggregates.daily_active_users_stream, ["login_day"])

@@ -621,6 +621,82 @@ SELECT session_id, CAST(batch_no AS INTEGER) AS batch_no, old_status, new_status
 WHERE prev_b IS NOT NULL AND old_status IS DISTINCT FROM new_status"""
 
 
+# ---------------------------------------------------------------------------
+# The activity feed: payload fields by exact key, first arrival per session.
+
+
+def _json_field(f: str) -> str:
+    return f"json_extract_string(CASE WHEN is_object THEN payload END, '$.{f}')"
+
+
+_FEED_FIELDS = ", ".join(
+    (
+        f"TRY_CAST({_json_field(f)} AS INTEGER) AS {f}"
+        if f == "is_active"
+        else f"TRY_CAST({_json_field(f)} AS DOUBLE) AS {f}"
+        if f == "session_duration_minutes"
+        else f"{_json_field(f)} AS {f}"
+    )
+    for f in RAW_FIELDS
+)
+
+_FEED = f"""
+feed_obj AS (
+  SELECT *, coalesce(json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT',
+                     false) AS is_object
+  FROM api_feed),
+feed_fields AS (SELECT feed_offset, stream_partition, received_at, payload, is_object, {_FEED_FIELDS} FROM feed_obj),
+feed_parsed AS ({_parsed_rows('feed_fields', 'feed_offset, stream_partition, received_at, payload, is_object,')}),
+feed_checked AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'malformed'
+                 WHEN NOT coalesce(login_time IS NOT NULL AND logout_time IS NOT NULL AND login_time <= logout_time,
+                                   false) THEN 'invalid_session'
+                 WHEN NOT coalesce(price IS NOT NULL AND NOT isnan(price) AND price > 0, false) THEN 'invalid_price'
+                 WHEN NOT coalesce(purchase_status IN ('pending', 'completed', 'failed'), false)
+                   THEN 'invalid_status' END AS reason
+  FROM feed_parsed),
+feed_sessions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, login_time ORDER BY received_at, feed_offset) AS rn
+    FROM feed_checked WHERE reason IS NULL)
+  WHERE rn = 1)"""
+
+FEED_QUARANTINE_SQL = f"""WITH {_FEED}
+SELECT feed_offset, reason FROM feed_checked WHERE reason IS NOT NULL"""
+
+_INGEST_LEAD = (
+    "feed_offset, user_id, transact_id, email, login_time, logout_time, session_duration_minutes, product_name, "
+    "price, purchase_status, is_active, device_type, os, browser"
+)
+
+STREAM_FEED_INGEST_SQL = f"""WITH {_FEED}
+SELECT {_INGEST_LEAD}, first_name, last_name, date_of_birth, address, state, country, company, job_title,
+       ip_address, account_created, account_updated, account_deleted, user_agent
+FROM feed_sessions"""
+
+STREAM_HOURLY_ENGAGEMENT_SQL = f"""WITH {_FEED}
+SELECT date_trunc('hour', login_time) AS window_start, date_trunc('hour', login_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS sessions, count(DISTINCT user_id) AS users,
+       {_mean_h(f"sum({_cents('session_duration_minutes')})", 'count(session_duration_minutes)')} AS avg_minutes,
+       count(*) FILTER (WHERE purchase_status = 'completed') AS purchases,
+       {_r2(f'coalesce(sum({_REV}), 0)')} AS revenue
+FROM feed_sessions GROUP BY 1, 2"""
+
+STREAM_PRODUCT_REVENUE_SQL = f"""WITH {_FEED}
+SELECT product_name, count(*) AS total_views, count(*) FILTER (WHERE purchase_status = 'completed')
+         AS completed_purchases,
+       {_r2(f'coalesce(sum({_REV}), 0)')} AS total_revenue,
+       {_pct("count(*) FILTER (WHERE purchase_status = 'completed')", 'count(*)')} AS conversion_rate
+FROM feed_sessions GROUP BY product_name"""
+
+STREAM_USER_SESSIONS_RUNNING_SQL = f"""WITH {_FEED}
+SELECT user_id, count(*) AS visits, count(*) FILTER (WHERE session_duration_minutes > 5) AS engaged,
+       count(*) FILTER (WHERE purchase_status = 'pending') AS cart_additions,
+       count(*) FILTER (WHERE purchase_status = 'completed') AS purchases,
+       {_r2(f'coalesce(sum({_REV}), 0)')} AS revenue, max(login_time) AS last_login
+FROM feed_sessions GROUP BY user_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -672,4 +748,10 @@ def reference_sql() -> dict[str, str]:
         "new_since_watermark": NEW_SINCE_WATERMARK_SQL,
         "late_arrivals": LATE_ARRIVALS_SQL,
         "batch_status_changes": BATCH_STATUS_CHANGES_SQL,
+        "feed_quarantine": FEED_QUARANTINE_SQL,
+        "feed_lag_stats": FEED_LAG_STATS_SQL,
+        "stream_feed_ingest": STREAM_FEED_INGEST_SQL,
+        "stream_hourly_engagement": STREAM_HOURLY_ENGAGEMENT_SQL,
+        "stream_product_revenue": STREAM_PRODUCT_REVENUE_SQL,
+        "stream_user_sessions_running": STREAM_USER_SESSIONS_RUNNING_SQL,
     }
