@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionkit.config import work_dir
 from sessionkit.operators import cleaning, features, incremental, model, quality, reports
-from sessionkit.sources.files import run_stamp
+from sessionkit.plans import pipeline
+from sessionkit.sources.files import read_materialized, run_stamp
+from sessionkit.sources.report_store import read_latest_report as read_stored_report
 from sessionkit.sources.schemas import ORDER_COLUMNS
 from sessionkit.sources.tables import read_activity_batches, read_activity_raw, read_api_feed, table_path
 from sessionkit.streaming import aggregates, feed, ingest
@@ -436,3 +438,73 @@ def stream_user_sessions_running(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_daily_active_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _ingested(spark, tables_dir)
     return _run_changelog(spark, paths, "daily_active_users", aggregates.daily_active_users_stream, ["login_day"])
+
+
+# ---------------------------------------------------------------------------
+# Pipeline runs with stored outputs
+
+
+def _layout(spark: SparkSession, name: str) -> pipeline.RunLayout:
+    return pipeline.RunLayout(work_dir(spark, name))
+
+
+def prepare_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_activity_raw(spark, tables_dir)
+    return pipeline.prepare_activity(spark, raw, _layout(spark, "prepare_activity"))
+
+
+def enrich_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "enrich_and_publish")
+    cleaned = pipeline.prepare_activity(spark, read_activity_raw(spark, tables_dir), layout)
+    return pipeline.enrich_and_publish(spark, cleaned, layout["published"])
+
+
+def materialize_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "materialize_dimensions")
+    return pipeline.materialize_dimensions(spark, validated_sessions(spark, tables_dir), layout["model"])
+
+
+def build_activity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "build_activity_model")
+    return pipeline.build_activity_model(spark, validated_sessions(spark, tables_dir), layout["model"])
+
+
+def partitioned_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "partitioned_wide_export")
+    return pipeline.partitioned_wide_export(spark, wide_table(spark, tables_dir), layout["wide_by_day"])
+
+
+def _stored_model(spark: SparkSession, tables_dir: str, layout: pipeline.RunLayout) -> tuple[DataFrame, DataFrame]:
+    wide = pipeline.build_activity_model(spark, validated_sessions(spark, tables_dir), layout["model"])
+    users = read_materialized(spark, f"{layout['model']}/dim_user")
+    return wide, users
+
+
+def run_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "run_report_set")
+    wide, users = _stored_model(spark, tables_dir, layout)
+    return pipeline.run_report_set(spark, wide, users, layout["reports"], AS_OF)
+
+
+def read_latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two report runs into one folder, then the newest purchase report."""
+    layout = _layout(spark, "read_latest_report")
+    wide, users = _stored_model(spark, tables_dir, layout)
+    for _ in range(2):
+        pipeline.run_report_set(spark, wide, users, layout["reports"], AS_OF)
+    return read_stored_report(spark, layout["reports"], "purchase_report")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "dashboard_refresh")
+    wide, users = _stored_model(spark, tables_dir, layout)
+    pipeline.run_report_set(
+        spark, wide, users, layout["reports"], AS_OF, extra={"churn_by_platform": reports.churn_by_platform}
+    )
+    return pipeline.dashboard_refresh(spark, layout["reports"])
+
+
+def activity_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "activity_end_to_end")
+    raw = read_activity_raw(spark, tables_dir)
+    return pipeline.run_pipeline(spark, raw, layout.root, layout["published"], AS_OF)

@@ -697,6 +697,45 @@ SELECT user_id, count(*) AS visits, count(*) FILTER (WHERE session_duration_minu
 FROM feed_sessions GROUP BY user_id"""
 
 
+# ---------------------------------------------------------------------------
+# Pipeline runs: the rows they store and return.
+
+ENRICHED_SQL = f"""WITH cleaned AS ({CLEANED_SQL}),
+e AS (SELECT min(price) AS mn, quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS q50,
+             quantile_cont(price, 0.75) AS q75, max(price) AS mx FROM cleaned WHERE NOT isnan(price)),
+clv AS (SELECT user_id, sum(CAST(price AS DECIMAL(38,9))) AS v FROM cleaned WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT c.user_id, c.transact_id, c.email, c.login_time, c.account_created, c.price, c.session_duration_minutes,
+       strftime(c.account_created, '%Y-%m') AS cohort_date,
+       coalesce(CAST(floor(date_diff('microsecond', c.account_created, c.login_time) / 86400000000.0) AS BIGINT), 0)
+         AS user_age_days,
+       CASE WHEN c.session_duration_minutes <= 0 THEN NULL WHEN c.session_duration_minutes <= 30 THEN 'Very Low'
+            WHEN c.session_duration_minutes <= 60 THEN 'Low' WHEN c.session_duration_minutes <= 120 THEN 'Medium'
+            WHEN c.session_duration_minutes > 120 THEN 'High' END AS engagement_level,
+       CASE WHEN c.price IS NULL THEN NULL
+            WHEN e.mn = e.q25 OR e.q25 = e.q50 OR e.q50 = e.q75 OR e.q75 = e.mx THEN 'Standard'
+            WHEN c.price <= e.q25 THEN 'Budget' WHEN c.price <= e.q50 THEN 'Standard'
+            WHEN c.price <= e.q75 THEN 'Premium' ELSE 'Luxury' END AS price_tier,
+       CASE WHEN c.user_id IS NULL THEN 0.0 ELSE coalesce(CAST(clv.v AS DOUBLE), 0.0) END AS customer_lifetime_value,
+       c.first_name, c.last_name, c.date_of_birth, c.address, c.state, c.country, c.company, c.job_title,
+       c.ip_address, c.is_active, c.logout_time, c.account_updated, c.account_deleted, c.product_name,
+       c.purchase_status, c.user_agent, c.device_type, c.os, c.browser
+FROM cleaned c CROSS JOIN e LEFT JOIN clv ON c.user_id = clv.user_id"""
+
+MATERIALIZE_DIMENSIONS_SQL = _with(
+    """SELECT 'stage_activity' AS table_name, count(*) AS row_count FROM staged
+UNION ALL SELECT 'dim_user', count(*) FROM dim_user
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_platform', count(*) FROM dim_platform"""
+)
+
+PARTITIONED_WIDE_EXPORT_SQL = _with(
+    """SELECT session_id, login_time, CAST(login_time AS DATE) AS login_day, user_id, product_name, price,
+       purchase_status, transact_id, logout_time, session_duration_minutes, is_active, account_created,
+       account_updated, account_deleted, ip_address, first_name, last_name, email, price_tier, device_type, os, browser
+FROM wide"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -754,4 +793,10 @@ def reference_sql() -> dict[str, str]:
         "stream_hourly_engagement": STREAM_HOURLY_ENGAGEMENT_SQL,
         "stream_product_revenue": STREAM_PRODUCT_REVENUE_SQL,
         "stream_user_sessions_running": STREAM_USER_SESSIONS_RUNNING_SQL,
+        "prepare_activity": CLEANED_SQL,
+        "enrich_and_publish": ENRICHED_SQL,
+        "materialize_dimensions": MATERIALIZE_DIMENSIONS_SQL,
+        "build_activity_model": WIDE_ACTIVITY_SQL,
+        "activity_end_to_end": WIDE_ACTIVITY_SQL,
+        "partitioned_wide_export": PARTITIONED_WIDE_EXPORT_SQL,
     }

@@ -101,21 +101,23 @@ def write_partitioned(
     day_col: str = "login_day",
     time_col: str = "login_time",
     cluster_by: tuple[str, ...] = ("user_id", "product_name"),
+    partitions: int | None = None,
 ) -> None:
     """Store a table partitioned by the calendar day of ``time_col``, one
-    folder per day (a NULL day gets the default NULL partition), rows within a
-    day ordered by ``cluster_by`` so Parquet min/max statistics skip row
-    groups. The shuffle is by day only, so each day's rows land in one task."""
+    folder per day (a NULL day goes to the default NULL partition), rows
+    within a day ordered by ``cluster_by`` so Parquet min/max statistics skip
+    row groups on those columns.
+
+    Rows are range-partitioned on (day, cluster columns): a busy day is split
+    across several tasks by user ranges, quiet days share a task, and every
+    file is sorted. Hash-partitioning by day alone would put a whole day in
+    one task."""
     from pyspark.sql import functions as F
 
     out = df.withColumn(day_col, F.to_date(F.col(time_col)))
-    (
-        out.repartition(day_col)
-        .sortWithinPartitions(day_col, *cluster_by)
-        .write.mode("overwrite")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    keys = [day_col, *cluster_by]
+    ranged = out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(day_col).parquet(path)
 
 
 # ---------------------------------------------------------------------------
