@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionkit.config import work_dir
-from sessionkit.operators import cleaning, features, incremental, model, quality, reports
+from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
 from sessionkit.plans import pipeline
 from sessionkit.sources.files import read_materialized, run_stamp
 from sessionkit.sources.report_store import read_latest_report as read_stored_report
@@ -508,3 +508,16 @@ def activity_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _layout(spark, "activity_end_to_end")
     raw = read_activity_raw(spark, tables_dir)
     return pipeline.run_pipeline(spark, raw, layout.root, layout["published"], AS_OF)
+
+
+# ---------------------------------------------------------------------------
+# Identities and churn risk
+
+
+def stitch_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.stitch_identities(validated_sessions(spark, tables_dir))
+
+
+def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=work_dir(spark, "churn_risk_model"))
+    return scored
