@@ -18,7 +18,9 @@ from sessionkit.sources.schemas import RAW_TEXT_SCHEMA
 _TS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _DATE = "yyyy-MM-dd"
 
-# CSV options that make a write/read round trip lossless.
+# CSV options that make a write/read round trip lossless. NULL is written as
+# the conventional \N marker so that it stays distinct from empty text, which
+# is written as "".
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -28,8 +30,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": _TS_NTZ,
     "dateFormat": _DATE,
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 
