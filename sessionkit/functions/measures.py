@@ -10,6 +10,10 @@ two-decimal result in every engine.
 
 Long hundredths hold totals up to 9.2e16 currency units; quotients are done in
 ``decimal(38,0)`` so products such as ``2 * 10000 * count`` cannot overflow.
+
+Arguments are columns or SQL expressions (usually column names). Each helper
+builds a single SQL expression, so a report's measures cost one call into the
+JVM each rather than one per arithmetic node.
 """
 
 from __future__ import annotations
@@ -17,7 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D = "decimal(38,0)"
+_D = "DECIMAL(38,0)"
+
+
+def _half_up_sql(num: str, den: str) -> str:
+    n = f"CAST({num} AS {_D})"
+    d = f"CAST({den} AS {_D})"
+    return (
+        f"(CASE WHEN {d} > 0 THEN CASE WHEN {n} < 0 THEN -((2 * -{n} + {d}) div (2 * {d})) "
+        f"ELSE (2 * {n} + {d}) div (2 * {d}) END END)"
+    )
 
 
 def _c(col: Column | str) -> Column:
@@ -29,23 +42,23 @@ def hundredths(col: Column | str) -> Column:
     return F.round(_c(col) * F.lit(100)).cast("long")
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor(a / b) for decimal(38,0) a and positive b."""
-    return ((a - F.pmod(a, b)) / b).cast(_D)
-
-
 def half_up_div(num: Column | str, den: Column | str) -> Column:
     """num / den rounded half-up (ties away from zero) to an integer, exactly.
     NULL when den is 0 or NULL."""
-    n = _c(num).cast(_D)
-    d = _c(den).cast(_D)
-    q = _floor_div(F.abs(n) * 2 + d, d * 2)
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_half_up_sql(f"({num})", f"({den})"))
+    n = _c(num).cast(_D.lower())
+    d = _c(den).cast(_D.lower())
+    q = ((F.abs(n) * 2 + d) - F.pmod(F.abs(n) * 2 + d, d * 2)) / (d * 2)
+    q = q.cast(_D.lower())
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
 def round_2dp(hundredths_col: Column | str) -> Column:
     """Exact hundredths back to a double with two decimals."""
-    return (_c(hundredths_col).cast(_D) / F.lit(100)).cast("double")
+    if isinstance(hundredths_col, str):
+        return F.expr(f"CAST(CAST(({hundredths_col}) AS {_D}) / 100 AS DOUBLE)")
+    return (_c(hundredths_col).cast(_D.lower()) / F.lit(100)).cast("double")
 
 
 def mean_2dp(total: Column | str, count: Column | str, scale: int = 100) -> Column:
@@ -54,12 +67,18 @@ def mean_2dp(total: Column | str, count: Column | str, scale: int = 100) -> Colu
     ``total`` is a sum of values in units of 1/``scale``: hundredths
     (scale 100, the default) for money and minutes, or plain integers
     (scale 1) for counts and day differences. NULL when count is 0."""
-    factor = 100 // scale if scale <= 100 else None
-    if factor is None:
+    if scale > 100 or 100 % scale:
         raise ValueError("scale must be a divisor of 100")
-    return round_2dp(half_up_div(_c(total).cast(_D) * F.lit(factor), count))
+    factor = 100 // scale
+    if isinstance(total, str) and isinstance(count, str):
+        q = _half_up_sql(f"(CAST(({total}) AS {_D}) * {factor})", f"({count})")
+        return F.expr(f"CAST(CAST({q} AS {_D}) / 100 AS DOUBLE)")
+    return round_2dp(half_up_div(_c(total).cast(_D.lower()) * F.lit(factor), count))
 
 
 def pct_2dp(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole rounded half-up to two decimals; NULL when whole is 0."""
-    return round_2dp(half_up_div(_c(part).cast(_D) * F.lit(10000), whole))
+    if isinstance(part, str) and isinstance(whole, str):
+        q = _half_up_sql(f"(CAST(({part}) AS {_D}) * 10000)", f"({whole})")
+        return F.expr(f"CAST(CAST({q} AS {_D}) / 100 AS DOUBLE)")
+    return round_2dp(half_up_div(_c(part).cast(_D.lower()) * F.lit(10000), whole))

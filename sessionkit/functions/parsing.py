@@ -27,24 +27,30 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_timestamp(col: Column | str) -> Column:
+def _text(col: Column | str, trim: bool) -> Column:
+    c = _c(col).cast("string")
+    return strip_ws(c) if trim else c
+
+
+def parse_timestamp(col: Column | str, trim: bool = True) -> Column:
     """Trimmed ISO date-time text to ``timestamp_ntz``; anything that does not
     have the ISO shape or is not a real calendar instant becomes NULL.
-    Already-typed timestamps pass through."""
-    s = strip_ws(_c(col).cast("string"))
+    Already-typed timestamps pass through. ``trim=False`` skips trimming for
+    values that are already trimmed."""
+    s = _text(col, trim)
     return F.when(s.rlike(TIMESTAMP_PATTERN), s.try_cast("timestamp_ntz"))
 
 
-def parse_date(col: Column | str) -> Column:
+def parse_date(col: Column | str, trim: bool = True) -> Column:
     """Trimmed ``yyyy-MM-dd`` text to ``date``; other text becomes NULL."""
-    s = strip_ws(_c(col).cast("string"))
+    s = _text(col, trim)
     return F.when(s.rlike(DATE_PATTERN), s.try_cast("date"))
 
 
-def parse_price(col: Column | str) -> Column:
+def parse_price(col: Column | str, trim: bool = True) -> Column:
     """Trimmed price text to double. ``NaN`` gives NaN; thousands separators,
     currency signs and other text give NULL."""
-    s = strip_ws(_c(col).cast("string"))
+    s = _text(col, trim)
     return (
         F.when(s == F.lit("NaN"), F.lit(float("nan")))
         .when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))

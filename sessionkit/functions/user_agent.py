@@ -3,7 +3,9 @@
 Each family is an ordered list of case-sensitive substring rules; the first
 rule whose substrings all occur wins. The rules compile to one CASE expression
 per family, so parsing stays on the JVM and costs a few ``contains`` checks per
-row. Callers may pass their own rule lists.
+row. Callers may pass their own rule lists. Pass ``trim=False`` for text
+that is already trimmed: the check is repeated in every rule, so trimming
+inside it would copy the (long) text once per rule.
 """
 
 from __future__ import annotations
@@ -71,17 +73,22 @@ def classify(text: Column, rules: Rules, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def _ua(col: Column | str) -> Column:
-    return strip_ws(F.col(col) if isinstance(col, str) else col)
+def _ua(col: Column | str, trim: bool) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return strip_ws(c) if trim else c
 
 
-def device_family(col: Column | str, rules: Rules = DEVICE_RULES, default: str = DEVICE_DEFAULT) -> Column:
-    return classify(_ua(col), rules, default)
+def device_family(
+    col: Column | str, rules: Rules = DEVICE_RULES, default: str = DEVICE_DEFAULT, trim: bool = True
+) -> Column:
+    return classify(_ua(col, trim), rules, default)
 
 
-def os_family(col: Column | str, rules: Rules = OS_RULES, default: str = OS_DEFAULT) -> Column:
-    return classify(_ua(col), rules, default)
+def os_family(col: Column | str, rules: Rules = OS_RULES, default: str = OS_DEFAULT, trim: bool = True) -> Column:
+    return classify(_ua(col, trim), rules, default)
 
 
-def browser_family(col: Column | str, rules: Rules = BROWSER_RULES, default: str = BROWSER_DEFAULT) -> Column:
-    return classify(_ua(col), rules, default)
+def browser_family(
+    col: Column | str, rules: Rules = BROWSER_RULES, default: str = BROWSER_DEFAULT, trim: bool = True
+) -> Column:
+    return classify(_ua(col, trim), rules, default)

@@ -176,20 +176,20 @@ def validated_columns(raw: DataFrame, keep: Sequence[str] = (), untrimmed: Seque
 def _validated_projection(typed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Parse, recode and derive the cleaned columns from trimmed records."""
     cols = {
-        "date_of_birth": parse_date("date_of_birth"),
-        "login_time": parse_timestamp("login_time"),
-        "logout_time": parse_timestamp("logout_time"),
-        "account_created": parse_timestamp("account_created"),
-        "account_updated": parse_timestamp("account_updated"),
-        "account_deleted": parse_timestamp("account_deleted"),
+        "date_of_birth": parse_date("date_of_birth", trim=False),
+        "login_time": parse_timestamp("login_time", trim=False),
+        "logout_time": parse_timestamp("logout_time", trim=False),
+        "account_created": parse_timestamp("account_created", trim=False),
+        "account_updated": parse_timestamp("account_updated", trim=False),
+        "account_deleted": parse_timestamp("account_deleted", trim=False),
         "session_duration_minutes": F.col("session_duration_minutes").try_cast("double"),
-        "price": parse_price("price"),
+        "price": parse_price("price", trim=False),
         "purchase_status": F.lower(F.col("purchase_status")),
         "is_active": recode_active_flag(F.col("is_active").try_cast("int")),
         "country": F.lit(COUNTRY),
-        "device_type": device_family("user_agent"),
-        "os": os_family("user_agent"),
-        "browser": browser_family("user_agent"),
+        "device_type": device_family("user_agent", trim=False),
+        "os": os_family("user_agent", trim=False),
+        "browser": browser_family("user_agent", trim=False),
     }
     out = typed.withColumns(cols)
     return out.select(*keep, *CLEAN_COLUMNS)

@@ -390,7 +390,7 @@ def _ingested(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = spark.read.parquet(_ingested(spark, tables_dir).sessions)
+    sessions = ingest.read_sessions(spark, _ingested(spark, tables_dir))
     return sessions.select(*INGEST_LEAD, *[c for c in sessions.columns if c not in INGEST_LEAD])
 
 
@@ -404,7 +404,7 @@ def feed_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_final_windows(spark: SparkSession, paths: ingest.IngestPaths) -> DataFrame:
-    result = aggregates.hourly_engagement_stream(aggregates.read_sessions_stream(spark, paths.sessions))
+    result = aggregates.hourly_engagement_stream(aggregates.read_sessions_stream(spark, paths))
     base = paths.sessions.rsplit("/", 1)[0]
     out = f"{base}/hourly_engagement"
     aggregates.write_final_windows(result, out, f"{paths.checkpoints}/hourly_engagement").awaitTermination()
@@ -414,11 +414,11 @@ def _run_final_windows(spark: SparkSession, paths: ingest.IngestPaths) -> DataFr
 def stream_hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _ingested(spark, tables_dir)
     emitted = _run_final_windows(spark, paths)
-    return aggregates.with_open_windows(emitted, spark.read.parquet(paths.sessions))
+    return aggregates.with_open_windows(emitted, ingest.read_sessions(spark, paths))
 
 
 def _run_changelog(spark: SparkSession, paths: ingest.IngestPaths, name: str, build, keys: list[str]) -> DataFrame:
-    result = build(aggregates.read_sessions_stream(spark, paths.sessions))
+    result = build(aggregates.read_sessions_stream(spark, paths))
     base = paths.sessions.rsplit("/", 1)[0]
     out = f"{base}/{name}"
     aggregates.write_changelog(result, out, f"{paths.checkpoints}/{name}").awaitTermination()

@@ -167,18 +167,20 @@ def run_report_set(
     extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> DataFrame:
     """Write the live reports (plus ``extra`` ones) under one run stamp.
-    Returns one row per written report with its run stamp and row count."""
+    Returns one row per written report with its run stamp and location."""
     results = live_reports(wide, users, as_of)
     for name, build in (extra or {}).items():
         results[name] = build(wide)
     run_ts = write_reports(results, reports_dir, run_ts)
-    summary = None
-    for name in results:
-        row = read_latest_report(spark, reports_dir, name).agg(
-            F.lit(name).alias("report"), F.lit(run_ts).alias("run_ts"), F.count(F.lit(1)).alias("rows")
+    rows = [
+        F.struct(
+            F.lit(name).alias("report"),
+            F.lit(run_ts).alias("run_ts"),
+            F.lit(f"{reports_dir.rstrip('/')}/{name}/run_ts={run_ts}").alias("path"),
         )
-        summary = row if summary is None else summary.unionByName(row)
-    return summary
+        for name in results
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def partitioned_wide_export(spark: SparkSession, wide: DataFrame, path: str) -> DataFrame:

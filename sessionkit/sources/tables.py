@@ -15,13 +15,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than there are
+    cores (one large row group, a single small file) so the row-local
+    parsing that follows uses every core. Inputs already split wider than
+    the cluster, the normal case for large tables, are returned unchanged and
+    cost no shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir_or_path: str, name: str | None = None) -> DataFrame:
     """A catalog table by name, or a Parquet table by path / folder and name."""
     if name is None:
         if "/" not in tables_dir_or_path and spark.catalog.tableExists(tables_dir_or_path):
             return spark.table(tables_dir_or_path)
-        return spark.read.parquet(tables_dir_or_path)
-    return spark.read.parquet(table_path(tables_dir_or_path, name))
+        return spread(spark.read.parquet(tables_dir_or_path))
+    return spread(spark.read.parquet(table_path(tables_dir_or_path, name)))
 
 
 def read_activity_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

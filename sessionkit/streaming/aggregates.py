@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from sessionkit.functions.clock import as_instant, as_wall_clock, hour_start
 from sessionkit.functions.measures import mean_2dp, pct_2dp, round_2dp
 from sessionkit.operators.reports import cents
+from sessionkit.streaming.ingest import IngestPaths, read_sessions
 
 # Greatest delay between a session's login and its arrival in the feed:
 # redeliveries up to three days after logout, sessions of up to a few hours.
 LOGIN_LATENESS = "4 days"
 
 
-def read_sessions_stream(spark: SparkSession, sessions_path: str) -> DataFrame:
-    schema = spark.read.parquet(sessions_path).schema
-    return spark.readStream.schema(schema).parquet(sessions_path)
+def read_sessions_stream(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The ingested session table as a stream: new batch folders as they
+    appear."""
+    schema = read_sessions(spark, paths).schema
+    return spark.readStream.schema(schema).parquet(paths.sessions_glob)
 
 
 def _completed() -> Column:

@@ -11,7 +11,7 @@ def rows_of(df):
 
 def test_stream_ingest_equals_batch_first_arrivals(spark, odd, tmp_path):
     paths = ingest.run_ingest(spark, table_path(odd, "api_feed"), str(tmp_path / "feed"))
-    got = spark.read.parquet(paths.sessions)
+    got = ingest.read_sessions(spark, paths)
     batch = feed.first_arrivals(feed.valid_records(feed.feed_records(read_api_feed(spark, odd))))
     assert rows_of(got.select(*batch.columns)) == rows_of(batch)
     quarantined = spark.read.parquet(paths.quarantine)
@@ -23,9 +23,9 @@ def test_stream_ingest_equals_batch_first_arrivals(spark, odd, tmp_path):
 def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
     out = str(tmp_path / "feed")
     first = ingest.run_ingest(spark, table_path(odd, "api_feed"), out)
-    n = spark.read.parquet(first.sessions).count()
+    n = ingest.read_sessions(spark, first).count()
     again = ingest.run_ingest(spark, table_path(odd, "api_feed"), out)
-    assert spark.read.parquet(again.sessions).count() == n
+    assert ingest.read_sessions(spark, again).count() == n
 
 
 def test_hourly_stream_emits_final_windows(spark, odd):
