@@ -45,8 +45,28 @@ def add_transaction_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.add_transaction_id(raw).select(*ORDER_COLUMNS, "transact_id")
 
 
+# Column order of trimmed records: order keys and the commonly padded fields
+# first, then the remaining raw columns.
+TRIM_LEAD = [
+    "source_file",
+    "record_no",
+    "user_id",
+    "first_name",
+    "last_name",
+    "email",
+    "state",
+    "job_title",
+    "price",
+    "purchase_status",
+    "product_name",
+    "login_time",
+    "is_active",
+]
+
+
 def trim_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.trim_strings(read_activity_raw(spark, tables_dir))
+    trimmed = cleaning.trim_strings(read_activity_raw(spark, tables_dir))
+    return trimmed.select(*TRIM_LEAD, *[c for c in trimmed.columns if c not in TRIM_LEAD])
 
 
 def dedup_first_email(spark: SparkSession, tables_dir: str) -> DataFrame:

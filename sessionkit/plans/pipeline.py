@@ -128,10 +128,13 @@ def materialize_dimensions(spark: SparkSession, validated: DataFrame, model_dir:
 
 
 def build_activity_model(spark: SparkSession, validated: DataFrame, model_dir: str) -> DataFrame:
-    """Store staging and the dimensions, build and store the wide table, run
-    the five data tests and store their failing counts (a failing test does
-    not stop the build). Returns the stored wide table."""
-    materialize_dimensions(spark, validated, model_dir)
+    """Store the validated sessions once, then staging and the dimensions
+    from that stored copy (so the raw export is parsed once, not once per
+    dimension), build and store the wide table, run the five data tests and
+    store their failing counts (a failing test does not stop the build).
+    Returns the stored wide table."""
+    stored = spark.read.parquet(materialize(validated, f"{model_dir}/validated_sessions", spark))
+    materialize_dimensions(spark, stored, model_dir)
     t = {name: read_materialized(spark, f"{model_dir}/{name}") for name in MODEL_TABLES}
     wide = model.wide_activity(t["stage_activity"], t["dim_user"], t["dim_product"], t["dim_platform"])
     wide_path = materialize(wide, f"{model_dir}/wide_activity", spark)

@@ -736,6 +736,105 @@ FROM wide"""
 )
 
 
+# ---------------------------------------------------------------------------
+# Row-level features and profiles.
+
+_TRIM_LEAD = [
+    "source_file", "record_no", "user_id", "first_name", "last_name", "email", "state", "job_title", "price",
+    "purchase_status", "product_name", "login_time", "is_active",
+]
+
+TRIM_STRINGS_SQL = "SELECT " + ", ".join(
+    c if c in ("source_file", "record_no") or c in RAW_TYPED else f"{_trim(c)} AS {c}"
+    for c in _TRIM_LEAD + [f for f in RAW_FIELDS if f not in _TRIM_LEAD]
+) + " FROM activity_raw"
+
+ADD_COHORT_SQL = _with("SELECT source_file, record_no, strftime(account_created, '%Y-%m') AS cohort_date FROM validated")
+
+ADD_USER_AGE_SQL = _with(
+    """SELECT source_file, record_no,
+       coalesce(CAST(floor(date_diff('microsecond', account_created, login_time) / 86400000000.0) AS BIGINT), 0)
+         AS user_age_days
+FROM validated"""
+)
+
+ADD_ENGAGEMENT_LEVEL_SQL = _with(
+    """SELECT source_file, record_no,
+       CASE WHEN session_duration_minutes <= 0 THEN NULL WHEN session_duration_minutes <= 30 THEN 'Very Low'
+            WHEN session_duration_minutes <= 60 THEN 'Low' WHEN session_duration_minutes <= 120 THEN 'Medium'
+            WHEN session_duration_minutes > 120 THEN 'High' END AS engagement_level
+FROM validated"""
+)
+
+ADD_PRICE_QUARTILE_SQL = _with(
+    """, e AS (SELECT min(price) AS mn, quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS q50,
+                 quantile_cont(price, 0.75) AS q75, max(price) AS mx FROM validated WHERE NOT isnan(price))
+SELECT v.source_file, v.record_no,
+       CASE WHEN v.price IS NULL THEN NULL
+            WHEN e.mn = e.q25 OR e.q25 = e.q50 OR e.q50 = e.q75 OR e.q75 = e.mx THEN 'Standard'
+            WHEN v.price <= e.q25 THEN 'Budget' WHEN v.price <= e.q50 THEN 'Standard'
+            WHEN v.price <= e.q75 THEN 'Premium' ELSE 'Luxury' END AS price_tier
+FROM validated v CROSS JOIN e"""
+)
+
+ADD_LIFETIME_VALUE_SQL = _with(
+    """, clv AS (SELECT user_id, sum(CAST(price AS DECIMAL(38,9))) AS v FROM validated WHERE user_id IS NOT NULL
+             GROUP BY user_id)
+SELECT v.source_file, v.record_no, v.user_id,
+       CASE WHEN v.user_id IS NULL THEN 0.0 ELSE coalesce(CAST(clv.v AS DOUBLE), 0.0) END AS customer_lifetime_value
+FROM validated v LEFT JOIN clv ON v.user_id = clv.user_id"""
+)
+
+_CLEAN_COLS = [
+    "user_id", "transact_id", "first_name", "last_name", "email", "date_of_birth", "address", "state", "country",
+    "company", "job_title", "ip_address", "is_active", "login_time", "logout_time", "account_created",
+    "account_updated", "account_deleted", "session_duration_minutes", "product_name", "price", "purchase_status",
+    "user_agent", "device_type", "os", "browser",
+]
+
+NULL_PROFILE_SQL = f"""WITH cleaned AS ({CLEANED_SQL}), n AS (SELECT count(*) AS rows FROM cleaned)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(*) FROM cleaned WHERE {c} IS NULL) AS null_count, "
+    f"{_pct(f'(SELECT count(*) FROM cleaned WHERE {c} IS NULL)', '(SELECT rows FROM n)')} AS null_percentage"
+    for c in _CLEAN_COLS
+)
+
+
+def _numeric(c: str) -> str:
+    h = _cents(c)
+    return f"""SELECT '{c}' AS column_name, count({c}) AS count,
+       CAST(sum({h}) AS DOUBLE) / CAST(count({c}) * 100 AS DOUBLE) AS mean,
+       CASE WHEN count({c}) > 1 THEN sqrt(CAST(CAST(count({c}) AS HUGEINT) * sum(CAST({h} AS HUGEINT) * {h})
+            - CAST(sum({h}) AS HUGEINT) * sum({h}) AS DOUBLE)
+            / CAST(count({c}) * (count({c}) - 1) * 10000 AS DOUBLE)) END AS std,
+       min({c}) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
+       quantile_cont({c}, 0.75) AS p75, max({c}) AS max
+FROM cleaned"""
+
+
+NUMERIC_PROFILE_SQL = (
+    f"WITH cleaned AS ({CLEANED_SQL}) "
+    + _numeric("price")
+    + " UNION ALL "
+    + _numeric("session_duration_minutes")
+)
+
+_PLATFORM_CHURN = f"""platform AS (
+  SELECT device_type, os, browser, total_users, churned_users FROM (
+    SELECT device_type, os, browser, count(*) AS total_users, count(*) FILTER (WHERE is_active = 'no') AS churned_users
+    FROM wide GROUP BY device_type, os, browser) WHERE total_users > 5)"""
+
+PLATFORM_ROLLUP_SQL = _with(
+    f""", {_PLATFORM_CHURN}
+SELECT CASE grouping(device_type, os, browser) WHEN 0 THEN 'leaf' WHEN 1 THEN 'device_os' WHEN 3 THEN 'device'
+            ELSE 'all' END AS level,
+       device_type, os, browser, CAST(sum(total_users) AS BIGINT) AS total_users,
+       CAST(sum(churned_users) AS BIGINT) AS churned_users,
+       {_pct('sum(churned_users)', 'sum(total_users)')} AS churn_rate
+FROM platform GROUP BY ROLLUP (device_type, os, browser)"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -799,4 +898,13 @@ def reference_sql() -> dict[str, str]:
         "build_activity_model": WIDE_ACTIVITY_SQL,
         "activity_end_to_end": WIDE_ACTIVITY_SQL,
         "partitioned_wide_export": PARTITIONED_WIDE_EXPORT_SQL,
+        "trim_strings": TRIM_STRINGS_SQL,
+        "add_cohort": ADD_COHORT_SQL,
+        "add_user_age": ADD_USER_AGE_SQL,
+        "add_engagement_level": ADD_ENGAGEMENT_LEVEL_SQL,
+        "add_price_quartile": ADD_PRICE_QUARTILE_SQL,
+        "add_lifetime_value": ADD_LIFETIME_VALUE_SQL,
+        "null_profile": NULL_PROFILE_SQL,
+        "numeric_profile": NUMERIC_PROFILE_SQL,
+        "platform_rollup": PLATFORM_ROLLUP_SQL,
     }
