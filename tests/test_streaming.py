@@ -34,3 +34,32 @@ def test_hourly_stream_emits_final_windows(spark, odd):
     assert emitted.count() > 0
     full = jobs.stream_hourly_engagement(spark, odd)
     assert rows_of(full.join(emitted.select("window_start"), "window_start", "left_semi")) == rows_of(emitted)
+
+
+def test_redeliveries_across_micro_batches(spark, odd, tmp_path):
+    """The feed split into arrival-ordered files, one file per micro-batch:
+    copies arriving in later batches are still dropped."""
+    from pyspark.sql import functions as F
+
+    feed_dir = str(tmp_path / "feed_files")
+    whole = read_api_feed(spark, odd)
+    bounds = whole.approxQuantile("feed_offset", [0.25, 0.5, 0.75], 0.0)
+    ordered = whole.withColumn(
+        "_part", F.when(F.col("feed_offset") <= bounds[0], 0).when(F.col("feed_offset") <= bounds[1], 1)
+        .when(F.col("feed_offset") <= bounds[2], 2).otherwise(3)
+    )
+    for i in range(4):
+        ordered.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{feed_dir}/part{i}")
+    staged = str(tmp_path / "flat")
+    import os
+    import shutil
+
+    os.makedirs(staged)
+    for i in range(4):
+        src = [f for f in os.listdir(f"{feed_dir}/part{i}") if f.endswith(".parquet")][0]
+        shutil.copy(f"{feed_dir}/part{i}/{src}", f"{staged}/feed_{i}.parquet")
+    paths = ingest.run_ingest(spark, staged, str(tmp_path / "out"), max_files_per_trigger=1)
+    got = ingest.read_sessions(spark, paths)
+    assert len([d for d in os.listdir(paths.sessions) if d.startswith("batch_id=")]) == 4
+    batch = feed.first_arrivals(feed.valid_records(feed.feed_records(whole)))
+    assert rows_of(got.select(*batch.columns)) == rows_of(batch)
