@@ -115,9 +115,11 @@ def default_device(df: DataFrame, col: str = "device_type") -> DataFrame:
 
 
 def coerce_timestamps(df: DataFrame, columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """Parse the time columns that are present; junk becomes NULL."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: parse_timestamp(c) for c in present})
+    """Parse the time columns that are present as text; junk becomes NULL.
+    Columns that are already timestamps are left as they are."""
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    text = [c for c in columns if c in kinds and isinstance(kinds[c], StringType)]
+    return df.withColumns({c: parse_timestamp(c) for c in text}) if text else df
 
 
 def session_is_valid(login: Column, logout: Column) -> Column:

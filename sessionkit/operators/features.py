@@ -46,14 +46,23 @@ def add_engagement_level(df: DataFrame, minutes: str = "session_duration_minutes
     return df.withColumn("engagement_level", engagement_level(minutes))
 
 
-def price_quartile_edges(df: DataFrame, price: str = "price") -> DataFrame:
+def price_quartile_edges(
+    df: DataFrame, price: str = "price", approximate: bool = False, accuracy: int = 10000
+) -> DataFrame:
     """One row: min, interpolated 25th/50th/75th percentiles and max of all
     non-NULL prices. The exact percentile keeps a value-to-count map, whose
-    size is bounded by the number of distinct prices, not by rows."""
+    size is bounded by the number of distinct prices, not by rows; with
+    ``approximate=True`` a fixed-size quantile sketch is used instead (edges
+    are then prices that occur, within rank error n / ``accuracy``)."""
     p = F.col(price)
+    q = (
+        F.percentile_approx(p, [0.25, 0.5, 0.75], accuracy)
+        if approximate
+        else F.percentile(p, [0.25, 0.5, 0.75])
+    )
     return df.filter(p.isNotNull() & ~F.isnan(p)).agg(
         F.min(p).alias("p_min"),
-        F.percentile(p, [0.25, 0.5, 0.75]).alias("p_q"),
+        q.alias("p_q"),
         F.max(p).alias("p_max"),
     )
 
@@ -72,9 +81,10 @@ def tier_from_edges(p: Column, e_min: Column, q25: Column, q50: Column, q75: Col
     )
 
 
-def add_price_quartile(df: DataFrame, price: str = "price") -> DataFrame:
-    """``price_tier`` by the interpolated quartiles of all prices."""
-    edges = price_quartile_edges(df, price)
+def add_price_quartile(df: DataFrame, price: str = "price", approximate: bool = False) -> DataFrame:
+    """``price_tier`` by the interpolated quartiles of all prices (or by
+    sketched quartiles with ``approximate=True``)."""
+    edges = price_quartile_edges(df, price, approximate)
     packed = edges.select(
         F.struct(
             F.col("p_min").alias("mn"),

@@ -246,10 +246,11 @@ def churn_by_price_band(wide: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("avg_price"))
 
 
-def session_report(wide: DataFrame, users: DataFrame, k: int = 50) -> DataFrame:
+def session_report(wide: DataFrame, users: DataFrame, k: int = 50, with_minutes: bool = False) -> DataFrame:
     """The first ``k`` sessions of active users by state (then session id,
     logout, transaction id): full name, email, state, times, duration in
-    seconds and in hours to one decimal."""
+    seconds and in hours to one decimal; ``with_minutes`` adds the recorded,
+    unrounded session minutes."""
     u = users.select(
         "user_id",
         F.col("first_name").alias("_first"),
@@ -258,7 +259,7 @@ def session_report(wide: DataFrame, users: DataFrame, k: int = 50) -> DataFrame:
         F.col("state").alias("_state"),
     )
     rows = wide.filter(F.col("login_time") <= F.col("logout_time")).select(
-        "session_id", "transact_id", "user_id", "login_time", "logout_time"
+        "session_id", "transact_id", "user_id", "login_time", "logout_time", "session_duration_minutes"
     )
     micros = F.timestamp_diff("MICROSECOND", F.col("login_time"), F.col("logout_time"))
     joined = rows.join(u, on="user_id", how="inner")
@@ -273,6 +274,7 @@ def session_report(wide: DataFrame, users: DataFrame, k: int = 50) -> DataFrame:
             (micros.cast("double") / F.lit(1e6)).alias("session_duration_seconds"),
             (half_up_div(micros, F.lit(360_000_000)).cast("double") / F.lit(10)).alias("session_duration_hours"),
             "transact_id",
+            "session_duration_minutes",
         )
         .orderBy(
             F.asc_nulls_last("state"),
@@ -281,7 +283,7 @@ def session_report(wide: DataFrame, users: DataFrame, k: int = 50) -> DataFrame:
             F.asc_nulls_last("transact_id"),
         )
         .limit(k)
-        .drop("transact_id")
+        .drop("transact_id", *([] if with_minutes else ["session_duration_minutes"]))
     )
 
 

@@ -202,3 +202,18 @@ def test_data_tests_catch_planted_faults(spark):
         "wide_session_id_not_null": 1,
         "wide_user_id_in_dim_user": 1,
     }
+
+
+def test_session_report_can_carry_minutes(spark):
+    raw = raw_rows(spark, [{"session_duration_minutes": 61.25}])
+    v = cleaning.validate_sessions(raw)
+    row = reports.session_report(model.build_wide(v), model.dim_user(v), with_minutes=True).collect()[0]
+    assert row.session_duration_minutes == 61.25
+
+
+def test_sketched_quartile_tiers_use_occurring_prices(spark):
+    df = spark.createDataFrame([(float(p),) for p in range(1, 101)], "price double")
+    edges = features.price_quartile_edges(df, approximate=True).collect()[0]
+    assert all(float(int(v)) == v for v in edges.p_q)
+    tiers = {r.price_tier for r in features.add_price_quartile(df, approximate=True).collect()}
+    assert tiers == {"Budget", "Standard", "Premium", "Luxury"}
