@@ -18,7 +18,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(
 # ISO calendar date.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Plain decimal number: optional sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # The purchase statuses a session may carry, lower case.
 VALID_STATUSES = ("pending", "completed", "failed")
 

@@ -23,7 +23,7 @@ def _trim(x: str) -> str:
 
 _TS_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 _DATE_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_NUM_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_NUM_RE = r"[+-]?[0-9]+(\.[0-9]+)?"
 
 
 def _ts(x: str) -> str:

@@ -40,8 +40,9 @@ def test_parse_timestamp_forms(spark):
 
 
 def test_parse_price_forms(spark):
-    values = ["0", "-1", "junk", "NaN", " 12.5 ", "1,234.00", "$99.00", "", "499.99", None]
+    values = ["0", "-1", "junk", "NaN", " 12.5 ", "1,234.00", "$99.00", "", "499.99", None, "+3", "12.", ".5", "1e3"]
     got = [r[0] for r in one_col(spark, values).select(parsing.parse_price("v")).collect()]
+    assert got[10:] == [3.0, None, None, None]
     assert got[0] == 0.0 and got[1] == -1.0 and got[2] is None
     assert got[3] != got[3]  # NaN
     assert got[4] == 12.5 and got[5] is None and got[6] is None and got[7] is None
