@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sessionkit.functions.text import strip_ws
+from sessionkit.functions.text import quote_name, strip_ws, strip_ws_sql
 
 # A rule is (label, alternatives); an alternative is a tuple of substrings
 # that must all occur. Device families, first match wins, else Desktop.
@@ -73,22 +73,43 @@ def classify(text: Column, rules: Rules, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
+def classify_sql(text: str, rules: Rules, default: str) -> str:
+    """SQL text of :func:`classify` over a SQL expression."""
+    def lit(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    branches = []
+    for label, alternatives in rules:
+        alts = " OR ".join(
+            "(" + " AND ".join(f"contains({text}, {lit(p)})" for p in parts) + ")" for parts in alternatives
+        )
+        branches.append(f"WHEN coalesce({alts}, false) THEN {lit(label)}")
+    return f"CASE {' '.join(branches)} ELSE {lit(default)} END"
+
+
 def _ua(col: Column | str, trim: bool) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return strip_ws(c) if trim else c
 
 
+def _family(col: Column | str, rules: Rules, default: str, trim: bool) -> Column:
+    if isinstance(col, str):
+        text = quote_name(col)
+        return F.expr(classify_sql(strip_ws_sql(text) if trim else text, rules, default))
+    return classify(_ua(col, trim), rules, default)
+
+
 def device_family(
     col: Column | str, rules: Rules = DEVICE_RULES, default: str = DEVICE_DEFAULT, trim: bool = True
 ) -> Column:
-    return classify(_ua(col, trim), rules, default)
+    return _family(col, rules, default, trim)
 
 
 def os_family(col: Column | str, rules: Rules = OS_RULES, default: str = OS_DEFAULT, trim: bool = True) -> Column:
-    return classify(_ua(col, trim), rules, default)
+    return _family(col, rules, default, trim)
 
 
 def browser_family(
     col: Column | str, rules: Rules = BROWSER_RULES, default: str = BROWSER_DEFAULT, trim: bool = True
 ) -> Column:
-    return classify(_ua(col, trim), rules, default)
+    return _family(col, rules, default, trim)
