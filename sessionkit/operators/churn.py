@@ -156,7 +156,8 @@ def churn_pipeline(features: list[str] = MODEL_FEATURES, reg: float = 0.01) -> P
 def churn_risk(validated: DataFrame, model_path: str | None = None) -> tuple[DataFrame, float]:
     """Fit on training users, score held-out users. Returns
     ``(user_id, label, churn_score)`` for the held-out users and their AUC.
-    With ``model_path``, the fitted pipeline and the AUC are stored there."""
+    With ``model_path`` (a new folder), the fitted pipeline and the AUC are
+    stored there."""
     feats = user_features(validated).filter(F.col("label").isNotNull())
     train = feats.filter(~is_holdout(F.col("user_id")))
     holdout = feats.filter(is_holdout(F.col("user_id")))
@@ -166,6 +167,6 @@ def churn_risk(validated: DataFrame, model_path: str | None = None) -> tuple[Dat
     )
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score").evaluate(scored)
     if model_path:
-        fitted.write().overwrite().save(f"{model_path}/model")
+        fitted.write().save(f"{model_path}/model")
         write_text(validated.sparkSession, f"{model_path}/holdout_metrics.json", json.dumps({"holdout_auc": auc}))
     return scored.select("user_id", "label", "churn_score"), auc

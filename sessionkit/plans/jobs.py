@@ -465,7 +465,8 @@ def approx_daily_active_users_stream(spark: SparkSession, tables_dir: str) -> Da
 
 
 def _layout(spark: SparkSession, name: str) -> pipeline.RunLayout:
-    return pipeline.RunLayout(work_dir(spark, name))
+    """A fresh folder for one run of a job, so no run touches another's files."""
+    return pipeline.RunLayout(work_dir(spark, name, run_stamp()))
 
 
 def prepare_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,5 +540,5 @@ def stitch_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=work_dir(spark, "churn_risk_model"))
+    scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=_state_dir(spark, "churn_risk_model"))
     return scored

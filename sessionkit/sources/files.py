@@ -4,6 +4,12 @@ Every writer writes a folder of part files from the executors; nothing is
 collected to the driver. Writers keep text exactly as it is (no trimming of
 padding, newlines, commas and quotes survive a round trip), write NULLs, and
 keep microsecond timestamps.
+
+Writers never delete: by default a write fails if its target exists, and the
+tables the jobs keep current (published tables, model tables) are written as
+new versions next to the old ones, with readers taking the newest complete
+version. Replacing a table therefore never removes data a reader may be
+using, and a failed write leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -49,7 +55,7 @@ def read_activity_csv(spark: SparkSession, path: str, schema: StructType = RAW_T
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV folder with header; text is written unchanged."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -59,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON Lines folder, one object per row, NULL fields kept, ISO times."""
     (
         df.write.mode(mode)
@@ -80,22 +86,35 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Parquet folder."""
     df.write.mode(mode).parquet(path)
 
 
 def publish(df: DataFrame, base_uri: str, name: str = "enriched_activity") -> dict[str, str]:
     """Put a table in an object store (any Hadoop URI: ``s3a://``, ``gs://``,
-    ``abfs://``, ``file://``) as JSON Lines and Parquet, replacing earlier
-    objects. Returns the two locations."""
-    base = base_uri.rstrip("/")
-    locations = {"json": f"{base}/{name}/json", "parquet": f"{base}/{name}/parquet"}
+    ``abfs://``, ``file://``) as JSON Lines and Parquet. Each call writes a
+    new version that supersedes the earlier ones (see
+    :func:`read_published`). Returns the two locations."""
+    spark = df.sparkSession
+    base = f"{base_uri.rstrip('/')}/{name}"
+    version = f"{base}/version={_next_version(spark, base):06d}"
+    locations = {"json": f"{version}/json", "parquet": f"{version}/parquet"}
     write_json(df, locations["json"])
     write_parquet(df, locations["parquet"])
+    write_text(spark, f"{version}/_SUCCESS", "")
     return locations
 
 
+def read_published(spark: SparkSession, base_uri: str, name: str = "enriched_activity") -> DataFrame | None:
+    """The newest complete published version, read from its Parquet copy."""
+    base = f"{base_uri.rstrip('/')}/{name}"
+    versions = _versions(spark, base)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{base}/version={versions[-1]:06d}/parquet")
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -118,7 +137,7 @@ def write_partitioned(
     out = df.withColumn(day_col, F.to_date(F.col(time_col)))
     keys = [day_col, *cluster_by]
     ranged = out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    ranged.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(day_col).parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -158,9 +177,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (metadata, progress markers), replacing it."""
+    """Write a small new text file (metadata, progress markers); fails if
+    the file exists."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -203,14 +223,25 @@ def _versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(out)
 
 
+def _next_version(spark: SparkSession, base: str) -> int:
+    """One past the highest version folder present, complete or not, so a
+    new version never lands on the leftovers of a failed write."""
+    numbers = []
+    for name in list_dirs(spark, base):
+        if name.startswith("version="):
+            try:
+                numbers.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return (max(numbers) + 1) if numbers else 1
+
+
 def materialize(df: DataFrame, base: str, spark: SparkSession | None = None) -> str:
     """Store ``df`` as the next version of the table at ``base``; returns the
     path written."""
     spark = spark or df.sparkSession
-    versions = _versions(spark, base)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{base}/version={nxt:06d}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{base}/version={_next_version(spark, base):06d}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
