@@ -585,3 +585,32 @@ def approx_price_quartiles(validated: DataFrame, accuracy: int = 10000) -> DataF
     return one.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_q").alias("value"))).alias("_z")
     ).select(F.col("_z.quantile").alias("quantile"), F.col("_z.value").alias("value"))
+
+
+def cohort_retention(validated: DataFrame) -> DataFrame:
+    """Per account-creation cohort (``yyyy-MM`` of each user's earliest
+    creation time) and month offset since the cohort month: users with a
+    session in that month, the cohort's size and the retention rate.
+
+    Users are first reduced to one row per (user, login month), a partial
+    aggregation, so an account with many sessions costs one row per month."""
+    users = validated.filter(F.col("user_id").isNotNull())
+    months = users.groupBy("user_id", F.trunc(F.col("login_time").cast("date"), "month").alias("_m")).agg(
+        F.min("account_created").alias("_created")
+    )
+    cohorts = months.groupBy("user_id").agg(F.min("_created").alias("_created")).filter(F.col("_created").isNotNull())
+    cohorts = cohorts.select("user_id", F.trunc(F.col("_created").cast("date"), "month").alias("_c"))
+    sizes = cohorts.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (
+        months.select("user_id", "_m")
+        .join(cohorts, on="user_id", how="inner")
+        .groupBy("_c", F.months_between("_m", "_c").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return active.join(sizes, on="_c", how="inner").select(
+        F.date_format("_c", "yyyy-MM").alias("cohort_date"),
+        "months_since",
+        "active_users",
+        "cohort_users",
+        pct_2dp("active_users", "cohort_users").alias("retention_rate"),
+    )

@@ -542,3 +542,7 @@ def stitch_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=_state_dir(spark, "churn_risk_model"))
     return scored
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cohort_retention(validated_sessions(spark, tables_dir))

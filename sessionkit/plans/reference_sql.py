@@ -835,6 +835,23 @@ FROM platform GROUP BY ROLLUP (device_type, os, browser)"""
 )
 
 
+COHORT_RETENTION_SQL = _with(
+    """, months AS (
+  SELECT user_id, date_trunc('month', CAST(login_time AS DATE)) AS m, min(account_created) AS created
+  FROM validated WHERE user_id IS NOT NULL GROUP BY user_id, 2),
+cohorts AS (
+  SELECT user_id, date_trunc('month', CAST(min(created) AS DATE)) AS c FROM months GROUP BY user_id
+  HAVING min(created) IS NOT NULL),
+sizes AS (SELECT c, count(*) AS cohort_users FROM cohorts GROUP BY c),
+active AS (
+  SELECT co.c, CAST(date_diff('month', co.c, mo.m) AS INTEGER) AS months_since, count(*) AS active_users
+  FROM months mo JOIN cohorts co ON mo.user_id = co.user_id GROUP BY 1, 2)
+SELECT strftime(a.c, '%Y-%m') AS cohort_date, a.months_since, a.active_users, s.cohort_users,
+       """ + _pct("a.active_users", "s.cohort_users") + """ AS retention_rate
+FROM active a JOIN sizes s ON a.c = s.c"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -907,4 +924,5 @@ def reference_sql() -> dict[str, str]:
         "null_profile": NULL_PROFILE_SQL,
         "numeric_profile": NUMERIC_PROFILE_SQL,
         "platform_rollup": PLATFORM_ROLLUP_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
     }
