@@ -614,3 +614,36 @@ def cohort_retention(validated: DataFrame) -> DataFrame:
         "cohort_users",
         pct_2dp("active_users", "cohort_users").alias("retention_rate"),
     )
+
+
+def revenue_by_state(wide: DataFrame, users: DataFrame) -> DataFrame:
+    """Per state of active users and login month: sessions, completed
+    purchases, revenue, conversion rate and distinct users. Sessions are
+    pre-aggregated per (user, month) so the join to the user dimension is
+    one-to-one and carries no hot key."""
+    month = F.date_format("login_time", "yyyy-MM")
+    per_user = (
+        wide.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", month.alias("login_month"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            _count_if(_completed()).alias("_done"),
+            F.sum(_revenue_h()).alias("_rev"),
+        )
+    )
+    joined = per_user.join(users.select("user_id", "state"), on="user_id", how="inner")
+    agg = joined.groupBy("state", "login_month").agg(
+        F.sum("_rows").alias("sessions"),
+        F.sum("_done").alias("completed_purchases"),
+        F.sum("_rev").alias("_rev"),
+        F.count(F.lit(1)).alias("active_users"),
+    )
+    return agg.select(
+        "state",
+        "login_month",
+        F.col("sessions").cast("long").alias("sessions"),
+        F.col("completed_purchases").cast("long").alias("completed_purchases"),
+        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+        pct_2dp("completed_purchases", "sessions").alias("conversion_rate"),
+        "active_users",
+    )

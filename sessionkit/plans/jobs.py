@@ -546,3 +546,8 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_retention(validated_sessions(spark, tables_dir))
+
+
+def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = validated_sessions(spark, tables_dir)
+    return reports.revenue_by_state(model.build_wide(v), model.dim_user(v))

@@ -852,6 +852,17 @@ FROM active a JOIN sizes s ON a.c = s.c"""
 )
 
 
+REVENUE_BY_STATE_SQL = _with(
+    f"""SELECT u.state, strftime(w.login_time, '%Y-%m') AS login_month, count(*) AS sessions,
+       count(*) FILTER (WHERE w.purchase_status = 'completed') AS completed_purchases,
+       {_r2(f"coalesce(sum(CASE WHEN w.purchase_status = 'completed' THEN {_cents('w.price')} ELSE 0 END), 0)")} AS revenue,
+       {_pct("count(*) FILTER (WHERE w.purchase_status = 'completed')", 'count(*)')} AS conversion_rate,
+       count(DISTINCT w.user_id) AS active_users
+FROM wide w JOIN dim_user u ON w.user_id = u.user_id
+GROUP BY 1, 2"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -925,4 +936,5 @@ def reference_sql() -> dict[str, str]:
         "numeric_profile": NUMERIC_PROFILE_SQL,
         "platform_rollup": PLATFORM_ROLLUP_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
+        "revenue_by_state": REVENUE_BY_STATE_SQL,
     }
