@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from sessionkit.llm import exact_dedup, licenses, mixing, near_dedup, packing, quality, toxicity, warc
 from sessionkit.llm.text import word_count
 
 
@@ -55,3 +55,29 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; one fold of the labels is held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
+    score = quality.quality(F.col("text"), quality.learn_quality(docs, labels))
+    return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and returns what they hold."""
+    records = warc.read_archives(warc.archive_pages(table(spark, tables_dir, "pages")))
+    stored_digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
+    return records.select(
+        F.expr("try_cast(record_id as bigint)").alias("page_id"), "payload_bytes", stored_digest.alias("payload_digest"), "record_type",
+        F.expr("try_cast(refers_to as bigint)").alias("refers_to"),
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs, licenses.learn_licenses(docs))

@@ -1,8 +1,8 @@
-"""Words of a text, as every size and count of this package takes them."""
+"""Words of a text, as every size and count of this package takes them, and samples of documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space.
@@ -23,3 +23,9 @@ def first_words(text: Column, n: Column) -> Column:
     """The text up to the end of its ``n``-th word, white space unchanged."""
     pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
+
+
+def sample_of(docs: DataFrame, doc_id: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by a hash of their id."""
+    share = min(1.0, rows / max(1, docs.count()))
+    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 20)) < int(share * (1 << 20)))

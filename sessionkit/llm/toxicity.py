@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionkit.llm.text import whole_text
+from sessionkit.llm.text import sample_of, whole_text
 
 _WORDS = re.compile(r"\w+")
 #: Lengths of word beginnings that count as features, so that inflected and
@@ -36,12 +36,6 @@ def text_features(text: str) -> list[str]:
     return [b for word in set(_WORDS.findall(text.lower())) for b in {word[:n] for n in _BEGINNINGS}]
 
 
-def sample_of(docs: DataFrame, doc_id: str, rows: int) -> DataFrame:
-    """About ``rows`` rows, chosen by a hash of their id."""
-    share = min(1.0, rows / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 20)) < int(share * (1 << 20)))
-
-
 def fit_positive_unlabelled(
     rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, n_columns: int, prior: float,
     steps: int = 400, rate: float = 0.05, decay: float = 1e-3,
