@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import exact_dedup, licenses, mixing, near_dedup, packing, quality, toxicity, warc
+from sessionkit.llm import exact_dedup, language_model, licenses, mixing, near_dedup, packing, quality, toxicity, warc
 from sessionkit.llm.text import word_count
 
 
@@ -81,3 +81,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return licenses.scan_licenses(docs, licenses.learn_licenses(docs))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model of four folds in five."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 1).alias("held_out"))
+    # An id of NULL has no fold and takes part in the training.
+    model = language_model.train(docs.where(~F.coalesce("held_out", F.lit(False))))
+    return language_model.score(docs, model, ("doc_id", "held_out")).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
