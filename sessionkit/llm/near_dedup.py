@@ -73,6 +73,11 @@ def anchors(fingerprints: np.ndarray) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # Of signed numbers numpy would count the bits of the absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(words: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all ``words`` (distinct) which reach each other in steps
     of at most ``distance`` bits: each word with the smallest of its group."""
@@ -80,7 +85,7 @@ def spanning_links(words: np.ndarray, distance: int) -> tuple[np.ndarray, np.nda
     while len(left) > 1:
         root, left, open_ends = left[0], left[1:], [left[0]]
         while open_ends and len(left):
-            near = np.bitwise_count(left ^ open_ends.pop()) <= distance
+            near = differing_bits(left, open_ends.pop()) <= distance
             if near.any():
                 members.append(left[near])
                 roots.append(np.full(len(members[-1]), root))
@@ -111,7 +116,7 @@ def _links_at_anchors(distance: int):
         edges = np.flatnonzero(np.diff(anchor, prepend=-1, append=-1))
         starts, sizes = edges[:-1], np.diff(edges)
         pairs = starts[sizes == 2]
-        close = pairs[np.bitwise_count(word[pairs] ^ word[pairs + 1]) <= distance]
+        close = pairs[differing_bits(word[pairs], word[pairs + 1]) <= distance]
         members, roots = [word[close]], [word[close + 1]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             found = spanning_links(word[start : start + size], distance)

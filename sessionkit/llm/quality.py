@@ -90,10 +90,17 @@ def _tree(slope: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def _pair_tree(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """A tree that splits on the first measure and then, on each side, on the second."""
-    cut = _best_cut(slope.sum(axis=1), weight.sum(axis=1))
-    sides = [np.tile(_tree(slope[s].sum(axis=0), weight[s].sum(axis=0), 1), (len(slope[s]), 1)) for s in (slice(cut), slice(cut, None))]
-    return np.concatenate(sides)
+    """Values per cell of the best tree that splits each of two measures once,
+    both at once, as an interaction need not show in either measure alone."""
+    left = np.stack([slope, weight]).cumsum(axis=1)[:, :-1]
+    rows = np.stack([left, left[:, -1:] + np.stack([slope, weight])[:, -1:] - left], axis=1)
+    low = rows.cumsum(axis=3)[..., :-1]
+    quarters = np.stack([low, rows.sum(axis=3, keepdims=True) - low], axis=2)
+    gain = (quarters[0] ** 2 / (quarters[1] + 1)).sum(axis=(0, 1))
+    i, j = np.unravel_index(np.argmax(gain), gain.shape)
+    values = _leaf(quarters[0, :, :, i, j], quarters[1, :, :, i, j])
+    side = lambda cut, n: (np.arange(n) > cut).astype(int)
+    return values[np.ix_(side(i, slope.shape[0]), side(j, slope.shape[1]))]
 
 
 def fit(x: np.ndarray, y: np.ndarray, bins: int = 32, coarse: int = 4, n_pairs: int = 6, rounds: int = 120, rate: float = 0.15) -> Model:

@@ -68,7 +68,7 @@ def fit_positive_unlabelled(
 
 def learn_toxic_words(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-    toxic_rows: int = 5_000, unlabelled_rows: int = 10_000, n_features: int = 2_000, deviations: float = 4.0,
+    toxic_rows: int = 5_000, unlabelled_rows: int = 10_000, n_features: int = 2_000, deviations: float = 4.0, least_texts: int = 3,
 ) -> tuple[dict[str, float], float]:
     """Weights of word beginnings and a bias, learned from texts whose
     ``label`` is 1 and from unlabelled text.
@@ -76,7 +76,7 @@ def learn_toxic_words(
     About ``toxic_rows`` and ``unlabelled_rows`` distinct texts are used at
     most. Features are the up to ``n_features`` word beginnings that are more
     frequent in toxic than in unlabelled texts by at least ``deviations``
-    standard deviations. The share of toxic texts (the class prior) is that
+    standard deviations and occur in ``least_texts`` toxic texts. The share of toxic texts (the class prior) is that
     among the labels. Without toxic examples the model has no features and
     gives every text a score near zero.
     """
@@ -103,7 +103,7 @@ def learn_toxic_words(
     in_toxic, usual = F.col("a") / n_positive, (F.col("b") + 1) / (n_unlabelled + 2)
     counted = sample.mapInPandas(count_texts, "feature string, a long, b long").groupBy("feature").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     vocabulary = (
-        counted.where(in_toxic - usual >= deviations * F.sqrt(usual * (1 - usual) / n_positive))
+        counted.where(F.col("a") >= least_texts).where(in_toxic - usual >= deviations * F.sqrt(usual * (1 - usual) / n_positive))
         .orderBy(F.desc(F.col("a") * F.log(in_toxic / usual)), "feature").limit(n_features).select("feature")
     )
     names = {r[0]: i for i, r in enumerate(vocabulary.collect())}
