@@ -2,14 +2,11 @@
 
 Report measures are rounded half-up to two decimals. Rounding a floating mean
 or a decimal quotient can land on the wrong side of a tie (the double 1.005 is
-below 1.005), so money and minutes are summed as exact integer hundredths and
-every quotient is rounded with integer arithmetic:
-``round_half_up(a / b) = (2|a| + b) div 2b`` with the sign of ``a``. Only the
-final value is turned into a double, which is the double nearest to the exact
-two-decimal result in every engine.
-
-Long hundredths hold totals up to 9.2e16 currency units; quotients are done in
-``decimal(38,0)`` so products such as ``2 * 10000 * count`` cannot overflow.
+below 1.005), so money and minutes are summed as exact decimals, in hundredths
+with four more digits, and only the final measure is rounded, with exact
+arithmetic: ``round_half_up(a / b) = floor((2|a| + b) / 2b)`` with the sign of
+``a``. Only the final value is turned into a double, which is the double
+nearest to the exact two-decimal result in every engine.
 
 Arguments are columns or SQL expressions (usually column names). Each helper
 builds a single SQL expression, so a report's measures cost one call into the
@@ -21,16 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D = "DECIMAL(38,0)"
+_D = "DECIMAL(38,4)"
+_WHOLE = "DECIMAL(38,0)"
+# Amounts beyond this count as this much, so that no single value can overflow a sum.
+_LARGEST = "1e24D"
 
 
 def _half_up_sql(num: str, den: str) -> str:
     n = f"CAST({num} AS {_D})"
     d = f"CAST({den} AS {_D})"
-    return (
-        f"(CASE WHEN {d} > 0 THEN CASE WHEN {n} < 0 THEN -((2 * -{n} + {d}) div (2 * {d})) "
-        f"ELSE (2 * {n} + {d}) div (2 * {d}) END END)"
-    )
+    doubled, whole = f"(2 * abs({n}) + {d})", f"(2 * {d})"
+    quotient = f"CAST(({doubled} - {doubled} % {whole}) / {whole} AS {_WHOLE})"
+    return f"(CASE WHEN {d} > 0 THEN CASE WHEN {n} < 0 THEN -{quotient} ELSE {quotient} END END)"
 
 
 def _c(col: Column | str) -> Column:
@@ -38,8 +37,11 @@ def _c(col: Column | str) -> Column:
 
 
 def hundredths(col: Column | str) -> Column:
-    """A two-decimal value (price, minutes) as an exact count of hundredths."""
-    return F.round(_c(col) * F.lit(100)).cast("long")
+    """An amount (price, minutes) in hundredths, exact to a ten-thousandth of
+    one and not rounded to whole ones. NaN becomes NULL."""
+    c = _c(col).cast("double")
+    amount = F.least(F.greatest(c, F.expr(f"-{_LARGEST}")), F.expr(_LARGEST)).cast("decimal(32,6)")
+    return F.when(c.isNotNull() & ~F.isnan(c), (amount * F.lit(100)).cast(_D.lower()))
 
 
 def half_up_div(num: Column | str, den: Column | str) -> Column:
@@ -50,15 +52,15 @@ def half_up_div(num: Column | str, den: Column | str) -> Column:
     n = _c(num).cast(_D.lower())
     d = _c(den).cast(_D.lower())
     q = ((F.abs(n) * 2 + d) - F.pmod(F.abs(n) * 2 + d, d * 2)) / (d * 2)
-    q = q.cast(_D.lower())
+    q = q.cast(_WHOLE.lower())
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
 def round_2dp(hundredths_col: Column | str) -> Column:
-    """Exact hundredths back to a double with two decimals."""
+    """Exact hundredths to a double, rounded half-up to two decimals."""
     if isinstance(hundredths_col, str):
-        return F.expr(f"CAST(CAST(({hundredths_col}) AS {_D}) / 100 AS DOUBLE)")
-    return (_c(hundredths_col).cast(_D.lower()) / F.lit(100)).cast("double")
+        return F.expr(f"CAST({_half_up_sql(f'({hundredths_col})', '1')} / 100 AS DOUBLE)")
+    return (half_up_div(_c(hundredths_col), F.lit(1)) / F.lit(100)).cast("double")
 
 
 def mean_2dp(total: Column | str, count: Column | str, scale: int = 100) -> Column:

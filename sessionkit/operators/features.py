@@ -50,17 +50,18 @@ def price_quartile_edges(
     df: DataFrame, price: str = "price", approximate: bool = False, accuracy: int = 10000
 ) -> DataFrame:
     """One row: min, interpolated 25th/50th/75th percentiles and max of all
-    non-NULL prices. The exact percentile keeps a value-to-count map, whose
-    size is bounded by the number of distinct prices, not by rows; with
+    non-NULL prices. The exact percentile is taken over one row per distinct
+    price with its count, so each price reaches the last task once; with
     ``approximate=True`` a fixed-size quantile sketch is used instead (edges
     are then prices that occur, within rank error n / ``accuracy``)."""
     p = F.col(price)
-    q = (
-        F.percentile_approx(p, [0.25, 0.5, 0.75], accuracy)
-        if approximate
-        else F.percentile(p, [0.25, 0.5, 0.75])
-    )
-    return df.filter(p.isNotNull() & ~F.isnan(p)).agg(
+    prices = df.filter(p.isNotNull() & ~F.isnan(p))
+    if approximate:
+        q = F.percentile_approx(p, [0.25, 0.5, 0.75], accuracy)
+    else:
+        prices = prices.groupBy(price).agg(F.count(F.lit(1)).alias("_n"))
+        q = F.percentile(p, [0.25, 0.5, 0.75], F.col("_n"))
+    return prices.agg(
         F.min(p).alias("p_min"),
         q.alias("p_q"),
         F.max(p).alias("p_max"),

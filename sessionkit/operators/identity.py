@@ -1,15 +1,9 @@
 """Identity stitching: user ids that share an email, transitively.
 
-The graph is bipartite: user ids on one side, lower-cased emails on the
-other, one edge per distinct (user, email) pair seen in a session. Connected
-components are found by min-label propagation in rounds: every email takes
-the smallest label of its users, every user the smallest label of its
-emails. Each round is two joins and two partial aggregations over the
-distinct edges, so a hot email or account costs one row per partition, not
-one per session. Labels are checkpointed each round (reliable checkpoints in
-the shared checkpoint folder) to cut the growing lineage; the loop ends when
-a round changes no label, so the number of rounds follows the graph's
-diameter and the driver only ever sees one count per round.
+The graph is bipartite: user ids on one side, lower-cased emails on the other,
+one link per distinct (user, email) pair. Its connected components are found in
+about as many rounds as the logarithm of the longest chain, and the raw
+sessions are read once.
 """
 
 from __future__ import annotations
@@ -17,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionkit.operators.components import connected_components
+
 
 def identity_edges(validated: DataFrame) -> DataFrame:
     """Distinct (user_id, email) links; emails lower-cased, empty ones out."""
@@ -28,34 +24,13 @@ def identity_edges(validated: DataFrame) -> DataFrame:
     )
 
 
-def connected_users(users: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(user_id, label)``: the smallest user id of each user's component.
-
-    ``users`` holds every node (one column ``user_id``); ``edges`` the
-    (user_id, email) links."""
-    labels = users.select("user_id", F.col("user_id").alias("label")).distinct()
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, on="user_id").groupBy("email").agg(F.min("label").alias("label"))
-        offered = edges.join(email_label, on="email").groupBy("user_id").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, on="user_id", how="left")
-            .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = updated.filter(F.coalesce("_moved", F.lit(False))).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
-
-
-def stitch_identities(validated: DataFrame, max_rounds: int = 100) -> DataFrame:
+def stitch_identities(validated: DataFrame) -> DataFrame:
     """One row per user id: ``identity_id`` (smallest user id of its
     component) and ``identity_users`` (user ids in the component)."""
+    user, email = F.concat(F.lit("u"), "user_id"), F.concat(F.lit("e"), "email")
+    members = connected_components(identity_edges(validated).select(user.alias("user"), email.alias("email")))
+    linked = members.where(F.col("node").startswith("u")).select(F.expr("substring(node, 2)").alias("user_id"), "component")
+    sizes = linked.groupBy("component").agg(F.min("user_id").alias("identity_id"), F.count(F.lit(1)).alias("identity_users"))
     users = validated.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    labels = connected_users(users, identity_edges(validated), max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_users"))
-    return labels.join(sizes, on="label").select(
-        "user_id", F.col("label").alias("identity_id"), "identity_users"
-    )
+    found = users.join(linked.join(sizes, on="component").drop("component"), on="user_id", how="left")
+    return found.select("user_id", F.coalesce("identity_id", "user_id").alias("identity_id"), F.coalesce("identity_users", F.lit(1)).cast("long").alias("identity_users"))

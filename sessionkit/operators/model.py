@@ -119,20 +119,18 @@ def build_wide(validated: DataFrame) -> DataFrame:
     return wide_activity(staged, dim_user(validated), dim_product(staged), dim_platform(staged))
 
 
-def join_diagnostics(validated: DataFrame) -> DataFrame:
+def join_diagnostics(staged: DataFrame, users: DataFrame, products: DataFrame, platforms: DataFrame) -> DataFrame:
     """One row: source rows beside rows after joining the fact to the three
-    dimensions, distinct fact users and distinct sessions."""
-    staged = stage_activity(validated)
+    dimensions, distinct fact users and distinct sessions. Give the dimensions
+    as stored tables: from a table that is still being grouped the optimizer
+    concludes that its keys are unique, and leaves the join out."""
     fact = fact_activity(staged)
-    users = dim_user(validated).select(F.col("user_id").alias("_u"))
-    products = dim_product(staged).select(F.col("product_name").alias("_p"))
-    platforms = dim_platform(staged).select(F.col("user_agent").alias("_a"))
     joined = (
-        fact.join(users, fact["user_id"] == users["_u"], "left")
-        .join(products, fact["product_name"] == products["_p"], "left")
-        .join(platforms, fact["user_agent"] == platforms["_a"], "left")
+        fact.join(users.select(F.col("user_id").alias("_u")), F.col("user_id") == F.col("_u"), "left")
+        .join(products.select(F.col("product_name").alias("_p")), F.col("product_name") == F.col("_p"), "left")
+        .join(platforms.select(F.col("user_agent").alias("_a")), F.col("user_agent") == F.col("_a"), "left")
     )
-    source_rows = validated.agg(F.count(F.lit(1))).scalar()
+    source_rows = staged.agg(F.count(F.lit(1))).scalar()
     return joined.agg(
         source_rows.cast("long").alias("source_rows"),
         F.count(F.lit(1)).alias("total_rows"),

@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionkit.functions.measures import pct_2dp
+from sessionkit.functions.measures import hundredths, pct_2dp
 from sessionkit.functions.parsing import normalize_status, parse_date, parse_price, parse_timestamp
 from sessionkit.functions.text import strip_ws
 from sessionkit.functions.user_agent import browser_family, device_family, os_family
 from sessionkit.operators.cleaning import session_is_valid, status_is_valid
-from sessionkit.operators.reports import cents
 
 
 def _count_if(cond: Column) -> Column:
@@ -88,52 +87,19 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] = ("price", "session_duration_minutes")) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
-    each column over its non-NULL values. Mean and deviation are computed
-    from exact sums of hundredths, so they do not depend on row order."""
-    aggs = []
-    for c in columns:
-        h = cents(c)
-        aggs += [
-            F.count(c).alias(f"count__{c}"),
-            F.sum(h).alias(f"_s__{c}"),
-            F.sum(h.cast("decimal(38,0)") * h.cast("decimal(38,0)")).alias(f"_ss__{c}"),
-            F.min(c).alias(f"min__{c}"),
-            F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(f"_q__{c}"),
-            F.max(c).alias(f"max__{c}"),
-        ]
-    agg = df.agg(*aggs)
-    derived = []
-    for c in columns:
-        n = F.col(f"count__{c}")
-        s = F.col(f"_s__{c}")
-        ss = F.col(f"_ss__{c}")
-        derived += [
-            (s.cast("double") / (n * 100).cast("double")).alias(f"mean__{c}"),
-            F.when(
-                n > 1,
-                F.sqrt(
-                    (n.cast("decimal(38,0)") * ss - s.cast("decimal(38,0)") * s.cast("decimal(38,0)")).cast("double")
-                    / (n * (n - 1) * 10000).cast("double")
-                ),
-            ).alias(f"std__{c}"),
-            F.col(f"_q__{c}")[0].alias(f"p25__{c}"),
-            F.col(f"_q__{c}")[1].alias(f"p50__{c}"),
-            F.col(f"_q__{c}")[2].alias(f"p75__{c}"),
-        ]
-    wide = agg.select("*", *derived)
-    return _stack(
-        wide,
-        list(columns),
-        {
-            "count": "long",
-            "mean": "double",
-            "std": "double",
-            "min": "double",
-            "p25": "double",
-            "p50": "double",
-            "p75": "double",
-            "max": "double",
-        },
+    each column over its non-NULL values. Equal values are counted first, so
+    what meets in one task is one row per distinct value."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
+    values = df.select(F.explode(pairs).alias("_p")).select("_p.*").groupBy("column_name", "v").agg(F.count("v").alias("n"))
+    centre = values.groupBy("column_name").agg(F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n")) / F.nullif(F.sum("n"), F.lit(0))).alias("mean"))
+    rest = values.join(centre, "column_name").groupBy("column_name", "count", "mean").agg(
+        F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("n")).alias("_squares"),
+        F.min("v").alias("min"), F.max("v").alias("max"), F.percentile("v", [0.25, 0.5, 0.75], F.col("n")).alias("_q"),
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return rest.orderBy(order).select(
+        "column_name", "count", "mean", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("std"),
+        "min", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max",
     )
 
 
@@ -156,7 +122,7 @@ def batch_summary(batches: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("is_active").try_cast("int") == 1).alias("active_rows"),
-        F.sum(F.when(valid, cents(price))).alias("_s"),
+        F.sum(F.when(valid, hundredths(price))).alias("_s"),
         _count_if(valid).alias("_n"),
     )
     return agg.select(

@@ -2,7 +2,7 @@
 
 Each report is one aggregation (two for the funnel) of partial-aggregatable
 measures, so a skewed group never gathers its rows in one task. Counts are
-exact; money and minutes are summed as integer hundredths and every rounded
+exact; money and minutes are summed as exact hundredths and every rounded
 measure uses exact half-up integer division (``sessionkit.functions.measures``).
 Reports that need user attributes pre-aggregate the sessions per user before
 joining the user dimension, so the join is one-to-one and carries one row per
@@ -20,6 +20,7 @@ from sessionkit.functions.bands import engagement_band, price_band
 from sessionkit.functions.clock import hour_start
 from sessionkit.functions.measures import (
     half_up_div,
+    hundredths,
     mean_2dp,
     pct_2dp,
     round_2dp,
@@ -29,19 +30,13 @@ from sessionkit.operators.features import add_price_quartile
 _D = "decimal(38,0)"
 
 
-def cents(col: Column | str) -> Column:
-    """A two-decimal amount as exact hundredths (sub-cent digits round half-up)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (c.cast("decimal(20,2)") * F.lit(100)).cast("long")
-
-
 def _completed() -> Column:
     return F.col("purchase_status") == "completed"
 
 
 def _revenue_h() -> Column:
     """Hundredths of revenue of a row: its price when completed, else 0."""
-    return F.when(_completed(), cents("price")).otherwise(F.lit(0).cast("long"))
+    return F.when(_completed(), hundredths("price")).otherwise(F.lit(0))
 
 
 def _count_if(cond: Column) -> Column:
@@ -113,7 +108,7 @@ def demographics_report(wide: DataFrame, min_sessions: int = 10) -> DataFrame:
     minutes, distinct (active) users, sessions, conversion rate and mean
     revenue per row, by users descending."""
     agg = wide.groupBy(*PLATFORM).agg(
-        F.sum(cents("session_duration_minutes")).alias("_min"),
+        F.sum(hundredths("session_duration_minutes")).alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count(F.lit(1)).alias("total_sessions"),
@@ -141,7 +136,7 @@ def _per_user(wide: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.sum(cents("price")).alias("_price"),
+            F.sum(hundredths("price")).alias("_price"),
             F.count("price").alias("_n_price"),
             _count_if(_completed()).alias("_done"),
             F.sum(_revenue_h()).alias("_rev"),
@@ -183,7 +178,7 @@ def engagement_report(wide: DataFrame, k: int = 24) -> DataFrame:
     agg = wide.groupBy(hour_of("login_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.sum(cents("session_duration_minutes")).alias("_min"),
+        F.sum(hundredths("session_duration_minutes")).alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
         _count_if(_completed()).alias("completed_purchases"),
         F.sum(_revenue_h()).alias("_rev"),
@@ -234,7 +229,7 @@ def churn_by_price_band(wide: DataFrame) -> DataFrame:
     """Churn per fixed price band, by mean price."""
     agg = wide.groupBy(price_band("price").alias("price_tier")).agg(
         *_churn_measures(),
-        F.sum(cents("price")).alias("_price"),
+        F.sum(hundredths("price")).alias("_price"),
         F.count("price").alias("_n_price"),
     )
     return agg.select(
@@ -310,7 +305,7 @@ def user_funnel_stages(wide: DataFrame) -> DataFrame:
 def funnel_overall(stages: DataFrame) -> DataFrame:
     """One row from the per-user stages: totals, four stage rates and
     per-user means (the NULL-user group counts as a user in the means)."""
-    rev_h = cents("revenue")
+    rev_h = hundredths("revenue")
     # Each user's revenue per purchase in millionths, rounded half-up.
     ratio = F.when(F.col("purchases") > 0, half_up_div(rev_h.cast(_D) * F.lit(10000), F.col("purchases"))).otherwise(
         F.lit(0).cast(_D)
@@ -384,7 +379,7 @@ def funnel_by_product(wide: DataFrame) -> DataFrame:
 
 def _minutes_mean() -> list[Column]:
     return [
-        F.sum(cents("session_duration_minutes")).alias("_min"),
+        F.sum(hundredths("session_duration_minutes")).alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
     ]
 
@@ -424,7 +419,7 @@ def churn_by_status(wide: DataFrame) -> DataFrame:
     """Churn per purchase status with mean price and minutes."""
     agg = wide.groupBy("purchase_status").agg(
         *_churn_measures(),
-        F.sum(cents("price")).alias("_price"),
+        F.sum(hundredths("price")).alias("_price"),
         F.count("price").alias("_n_price"),
         *_minutes_mean(),
     )
@@ -548,7 +543,7 @@ def clv_by_cohort(validated: DataFrame) -> DataFrame:
         .agg(
             F.min("account_created").alias("_created"),
             F.count(F.lit(1)).alias("_rows"),
-            F.sum(cents("price")).alias("_value"),
+            F.sum(hundredths("price")).alias("_value"),
         )
         .filter(F.col("_created").isNotNull())
     )

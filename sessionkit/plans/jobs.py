@@ -9,6 +9,8 @@ Stored outputs go under the shared work folder (``sessionkit.config``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionkit.config import work_dir
@@ -22,14 +24,42 @@ from sessionkit.streaming import aggregates, feed, ingest
 
 # The instant open accounts are measured against in lifecycle and freshness.
 AS_OF = "2025-01-01 00:00:00"
+# To be raised whenever incremental loads or streams compute something
+# differently, so that they start over instead of going on from old results.
+STATE_VERSION = 2
 
 
 def validated_sessions(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return cleaning.validate_sessions(read_activity_raw(spark, tables_dir), keep=keep)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table into a fresh run folder and reads it back."""
+    path = work_dir(df.sparkSession, name, run_stamp())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """Staged sessions and the user, product and platform dimensions.
+
+    The raw export is parsed once. Sessions and dimensions are stored before
+    they are joined: only a join of plain tables lets adaptive execution split
+    the partition of an account with a large share of all sessions."""
+    sessions = _stored(validated_sessions(spark, tables_dir), "validated_sessions")
+    staged = model.stage_activity(sessions)
+    users = _stored(model.dim_user(sessions), "dim_user")
+    return staged, users, _stored(model.dim_product(staged), "dim_product"), _stored(model.dim_platform(staged), "dim_platform")
+
+
+def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The user dimension and the wide table."""
+    tables = stored_tables(spark, tables_dir)
+    return tables[1], model.wide_activity(*tables)
+
+
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model.build_wide(validated_sessions(spark, tables_dir))
+    return stored_model(spark, tables_dir)[1]
 
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +143,9 @@ def validate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_rows(read_activity_raw(spark, tables_dir)).select(*ORDER_COLUMNS, "reason")
+    """Stores the rejected rows with all their raw columns and lists them."""
+    rejected = _stored(cleaning.rejected_rows(read_activity_raw(spark, tables_dir)), "rejected_rows")
+    return rejected.select(*ORDER_COLUMNS, "reason")
 
 
 # ---------------------------------------------------------------------------
@@ -141,7 +173,7 @@ def add_price_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.add_lifetime_value(_with_order(spark, tables_dir)).select(
+    return features.add_lifetime_value(_stored(_with_order(spark, tables_dir), "validated_sessions")).select(
         *ORDER_COLUMNS, "user_id", "customer_lifetime_value"
     )
 
@@ -175,7 +207,7 @@ def fact_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model.join_diagnostics(validated_sessions(spark, tables_dir))
+    return model.join_diagnostics(*stored_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -195,8 +227,8 @@ def demographics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = validated_sessions(spark, tables_dir)
-    return reports.business_report(model.build_wide(v), model.dim_user(v))
+    users, wide = stored_model(spark, tables_dir)
+    return reports.business_report(wide, users)
 
 
 def engagement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +244,8 @@ def churn_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = validated_sessions(spark, tables_dir)
-    return reports.session_report(model.build_wide(v), model.dim_user(v))
+    users, wide = stored_model(spark, tables_dir)
+    return reports.session_report(wide, users)
 
 
 def user_funnel_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,8 +335,8 @@ def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = validated_sessions(spark, tables_dir)
-    return quality.data_tests(model.dim_user(v), model.build_wide(v))
+    users, wide = stored_model(spark, tables_dir)
+    return quality.data_tests(users, wide)
 
 
 def duplicate_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,16 +359,6 @@ def raw_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.raw_type_violations(read_activity_raw(spark, tables_dir))
 
 
-def prepare_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned rows without the exports (see ``plans.pipeline``)."""
-    return _cleaned(spark, tables_dir)
-
-
-def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.enrich_activity(_cleaned(spark, tables_dir))
-
-
-
 # ---------------------------------------------------------------------------
 # Incremental loads
 
@@ -347,19 +369,22 @@ def _keyed_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return initial, batches
 
 
-def _state_dir(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, name, run_stamp())
+def _state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder in which a job keeps what it has done with these tables, so
+    that the next call goes on from there."""
+    key = f"{STATE_VERSION} {tables_dir.rstrip('/')}"
+    return work_dir(spark, name, hashlib.sha256(key.encode()).hexdigest()[:16])
 
 
 def incremental_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial, batches = _keyed_inputs(spark, tables_dir)
-    path = _state_dir(spark, "incremental_session_load")
+    path = _state_dir(spark, "incremental_session_load", tables_dir)
     return incremental.load_incrementally(spark, path, initial, batches, watermark=True).current()
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial, batches = _keyed_inputs(spark, tables_dir)
-    path = _state_dir(spark, "upsert_sessions")
+    path = _state_dir(spark, "upsert_sessions", tables_dir)
     return incremental.load_incrementally(spark, path, initial, batches, watermark=False).current()
 
 
@@ -378,7 +403,7 @@ def batch_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial = cleaning.validate_sessions(read_activity_raw(spark, tables_dir))
     batches = cleaning.validate_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
-    path = _state_dir(spark, "refresh_dim_user")
+    path = _state_dir(spark, "refresh_dim_user", tables_dir)
     return incremental.refresh_user_dimension(spark, path, initial, batches).current()
 
 
@@ -406,7 +431,7 @@ INGEST_LEAD = [
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
-    return ingest.run_ingest(spark, table_path(tables_dir, "api_feed"), _state_dir(spark, "feed"))
+    return ingest.run_ingest(spark, table_path(tables_dir, "api_feed"), _state_dir(spark, "feed", tables_dir))
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +441,7 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = feed.feed_records(read_api_feed(spark, tables_dir))
-    return feed.quarantine(records).select("feed_offset", "reason")
+    return _stored(feed.quarantine(records), "feed_quarantine").select("feed_offset", "reason")
 
 
 def feed_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,7 +565,7 @@ def stitch_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=_state_dir(spark, "churn_risk_model"))
+    scored, _ = churn.churn_risk(validated_sessions(spark, tables_dir), model_path=work_dir(spark, "churn_risk_model", run_stamp()))
     return scored
 
 
@@ -549,5 +574,5 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = validated_sessions(spark, tables_dir)
-    return reports.revenue_by_state(model.build_wide(v), model.dim_user(v))
+    users, wide = stored_model(spark, tables_dir)
+    return reports.revenue_by_state(wide, users)

@@ -33,26 +33,31 @@ from sessionkit.sources.schemas import ORDER_COLUMNS, WIDE_COLUMNS
 
 @dataclass
 class RunLayout:
-    """Where one pipeline run keeps its outputs."""
+    """Where one pipeline run keeps its outputs.
+
+    Exports and metrics lie in a folder of their own for each run; published
+    tables, model tables and reports are versioned, and readers take the
+    newest. So a root can be used again, after a failure as well."""
 
     root: str
     paths: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         r = self.root.rstrip("/")
+        run = f"{r}/run={run_stamp()}"
         self.paths = {
-            "cleaned_parquet": f"{r}/cleaned/parquet",
-            "cleaned_csv": f"{r}/cleaned/csv",
-            "cleaned_json": f"{r}/cleaned/json",
-            "cleaning_metrics": f"{r}/metrics/cleaning",
-            "null_profile": f"{r}/metrics/null_profile",
-            "numeric_profile": f"{r}/metrics/numeric_profile",
-            "device_type_counts": f"{r}/metrics/device_type_counts",
+            "cleaned_parquet": f"{run}/cleaned/parquet",
+            "cleaned_csv": f"{run}/cleaned/csv",
+            "cleaned_json": f"{run}/cleaned/json",
+            "cleaning_metrics": f"{run}/metrics/cleaning",
+            "null_profile": f"{run}/metrics/null_profile",
+            "numeric_profile": f"{run}/metrics/numeric_profile",
+            "device_type_counts": f"{run}/metrics/device_type_counts",
             "published": f"{r}/published",
             "model": f"{r}/model",
-            "data_tests": f"{r}/model/data_tests",
+            "data_tests": f"{run}/model/data_tests",
             "reports": f"{r}/reports",
-            "wide_by_day": f"{r}/wide_by_day",
+            "wide_by_day": f"{run}/wide_by_day",
         }
 
     def __getitem__(self, key: str) -> str:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionkit.sources.schemas import RAW_TEXT_SCHEMA
@@ -42,8 +43,9 @@ CSV_OPTIONS = {
 
 def read_activity_csv(spark: SparkSession, path: str, schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
     """Read a headed activity CSV export with every field as text. Quoted
-    fields may span lines (addresses do); ``NA`` stays text."""
-    return (
+    fields may span lines (addresses do); ``NA`` stays text. ``source_file`` and
+    ``record_no``, which grows within a file, give the input order."""
+    rows = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
@@ -53,6 +55,7 @@ def read_activity_csv(spark: SparkSession, path: str, schema: StructType = RAW_T
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return rows.select(F.col("_metadata.file_path").alias("source_file"), (F.monotonically_increasing_id() + 1).alias("record_no"), *schema.fieldNames())
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -132,8 +135,6 @@ def write_partitioned(
     across several tasks by user ranges, quiet days share a task, and every
     file is sorted. Hash-partitioning by day alone would put a whole day in
     one task."""
-    from pyspark.sql import functions as F
-
     out = df.withColumn(day_col, F.to_date(F.col(time_col)))
     keys = [day_col, *cluster_by]
     ranged = out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)

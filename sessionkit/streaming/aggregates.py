@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.functions.clock import as_instant, as_wall_clock, hour_start
-from sessionkit.functions.measures import mean_2dp, pct_2dp, round_2dp
-from sessionkit.operators.reports import cents
+from sessionkit.functions.measures import hundredths, mean_2dp, pct_2dp, round_2dp
 from sessionkit.streaming.ingest import IngestPaths, read_sessions
 
 # Greatest delay between a session's login and its arrival in the feed:
@@ -42,7 +41,7 @@ def _completed() -> Column:
 
 
 def _rev_h() -> Column:
-    return F.when(_completed(), cents("price")).otherwise(F.lit(0).cast("long"))
+    return F.when(_completed(), hundredths("price")).otherwise(F.lit(0))
 
 
 # ---------------------------------------------------------------------------
@@ -63,7 +62,7 @@ def _hourly_measures(per_user: DataFrame, window_col: Column) -> DataFrame:
 def _per_user_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("_sessions"),
-        F.sum(cents("session_duration_minutes")).alias("_min"),
+        F.sum(hundredths("session_duration_minutes")).alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
         F.count_if(F.coalesce(_completed(), F.lit(False))).alias("_done"),
         F.sum(_rev_h()).alias("_rev"),
@@ -116,10 +115,14 @@ def hourly_engagement(sessions: DataFrame) -> DataFrame:
 
 
 def with_open_windows(emitted: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Final windows written by the stream plus the windows it has not
-    closed yet, computed from the stored sessions."""
-    rest = hourly_engagement(sessions).join(emitted.select("window_start"), on="window_start", how="left_anti")
-    return emitted.unionByName(rest)
+    """Final windows written by the stream, plus those that it has not closed
+    yet or closed before some of their sessions arrived. These are computed from
+    the stored sessions, so that every session counts however late it comes."""
+    stored = sessions.groupBy(hour_start("login_time").alias("window_start")).agg(F.count(F.lit(1)).alias("sessions"))
+    complete = emitted.join(stored, on=["window_start", "sessions"], how="left_semi").select(*emitted.columns)
+    done = complete.select(F.col("window_start").alias("_done"))
+    late = sessions.join(done, hour_start("login_time") == F.col("_done"), "left_anti")
+    return complete.unionByName(hourly_engagement(late))
 
 
 # ---------------------------------------------------------------------------

@@ -46,7 +46,7 @@ def test_activity_csv_reader_keeps_multiline_fields(spark, tmp_path):
     text_cols.write.option("header", "true").option("escape", '"').csv(str(tmp_path / "export"))
     back = files.read_activity_csv(spark, str(tmp_path / "export"))
     assert back.count() == 2
-    assert rows_of(back) == rows_of(text_cols)
+    assert rows_of(back.select(*text_cols.columns)) == rows_of(text_cols)
 
 
 def test_materialize_versions(spark, tmp_path):
