@@ -87,7 +87,9 @@ def learn_toxic_words(
     prior = min(0.5, n_toxic / n_known)
 
     rows = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-    toxic = rows.join(sample_of(known.where("toxic = 1"), "id", toxic_rows), "id", "left_semi").select("text", F.lit(True).alias("positive"))
+    # Only the sampled ids are broadcast, so that no text has to be shuffled.
+    chosen = F.broadcast(sample_of(known.where("toxic = 1"), "id", toxic_rows).select("id"))
+    toxic = rows.join(chosen, "id", "left_semi").select("text", F.lit(True).alias("positive"))
     unlabelled = sample_of(rows, "id", unlabelled_rows).select("text", F.lit(False).alias("positive"))
     sample = toxic.union(unlabelled).distinct().persist()
     n_positive, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
