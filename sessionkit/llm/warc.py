@@ -161,4 +161,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = [field.split()[0] for field in READ_SCHEMA.split(", ")]
-    return archives.repartition(F.col("path")).mapInPandas(read, READ_SCHEMA)
+    # With a given number of partitions Spark does not merge these few small rows into one task.
+    return archives.repartition(max(1, archives.count()), "path").mapInPandas(read, READ_SCHEMA)
