@@ -16,6 +16,8 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -64,6 +66,13 @@ def word_pairs(line: Column) -> Column:
     return F.array_distinct(F.zip_with(firsts, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def any_pair(pairs: Iterable[str]) -> str:
+    """A pattern that finds any of the word pairs in a plain line. Grouped by
+    first letter, so that most words are passed over after one comparison."""
+    groups = groupby(sorted(pairs), key=lambda pair: pair[0])
+    return r"(?<![^ ])(?:" + "|".join(f"{letter}(?:{'|'.join(pair[1:] for pair in group)})" for letter, group in groups) + r")(?![^ ])"
+
+
 class Model(NamedTuple):
     families: list[str]
     intercepts: list[float]
@@ -110,9 +119,8 @@ def scan_licenses(
     predicted family comes up to ``least_likeness``. NULL and empty texts and
     empty tables give no rows; repeated rows are reported each time.
     """
-    screen = r"(?:^| )(?:" + "|".join(sorted(map(re.escape, model.weights))) + r")(?: |$)"
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(plain(whole_text(text)), r"\n")).alias("paragraph", "line"))
-    found = lines.where(F.col("line").rlike(screen)).select("doc_id", "paragraph", word_pairs(F.col("line")).alias("pairs"))
+    found = lines.where(F.col("line").rlike(any_pair(model.weights))).select("doc_id", "paragraph", word_pairs(F.col("line")).alias("pairs"))
 
     def numbers(values: list[float]) -> Column:
         return F.array(*[F.lit(float(v)) for v in values])
