@@ -128,7 +128,10 @@ def scan_licenses(
     entries = [x for pair, weights in model.weights.items() for x in (F.lit(pair), numbers(weights))]
     weight_of = F.create_map(*entries)
     add = lambda total, pair: F.coalesce(F.zip_with(total, F.try_element_at(weight_of, pair), lambda a, b: a + b), total)
-    scored = found.withColumn("scores", F.aggregate("pairs", numbers(model.intercepts), add))
+    weighted = F.array_intersect("pairs", F.array(*map(F.lit, model.weights)))
+    # A generated column is computed once; the filter below would otherwise take
+    # in its whole expression at every mention.
+    scored = found.select("*", F.explode_outer(F.array(F.aggregate(weighted, numbers(model.intercepts), add))).alias("scores"))
     top = F.array_max("scores")
     spark = docs.sparkSession
     parts = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
