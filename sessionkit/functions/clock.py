@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = "1970-01-01 00:00:00"
 HOUR_MICROS = 3_600_000_000
+_MINUTE_MICROS = 60_000_000
 
 
 def _epoch() -> Column:
@@ -19,8 +20,18 @@ def _epoch() -> Column:
 
 
 def epoch_micros(col: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), col)
+    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``.
+
+    Put together from date and time of day: ``timestamp_diff`` would first take
+    the value for one of the session time zone, and move it where clocks do."""
+    hours = F.unix_date(col.cast("date")).cast("long") * 24 + F.hour(col)
+    seconds = F.extract(F.lit("SECOND"), col)
+    return hours * HOUR_MICROS + F.minute(col) * F.lit(_MINUTE_MICROS).cast("long") + (seconds * 1_000_000).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one ``timestamp_ntz`` to another."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hour_start(col: Column | str) -> Column:

@@ -27,5 +27,5 @@ def transaction_id(user_id: Column | str, login_time: Column | str) -> Column:
     taken exactly as delivered; the login is parsed (surrounding whitespace
     ignored, fraction dropped). NULL when the login does not parse."""
     u = F.col(user_id) if isinstance(user_id, str) else user_id
-    login = parse_timestamp(login_time)
-    return F.concat(F.lit("txn_"), u, F.lit("_"), F.date_format(login, "yyyyMMddHHmmss"))
+    seconds = F.split_part(parse_timestamp(login_time).cast("string"), F.lit("."), F.lit(1))
+    return F.concat(F.lit("txn_"), u, F.lit("_"), F.translate(seconds, "-: ", ""))

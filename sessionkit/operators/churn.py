@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionkit.functions.clock import micros_between
 from sessionkit.sources.files import write_text
 
 # Device families that count as mobile.
@@ -67,7 +68,7 @@ _DERIVED = (
 
 
 def _days(a, b):
-    return F.timestamp_diff("MICROSECOND", a, b).cast("double") / F.lit(_DAY)
+    return micros_between(a, b).cast("double") / F.lit(_DAY)
 
 
 def user_features(validated: DataFrame) -> DataFrame:

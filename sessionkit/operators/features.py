@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionkit.functions.bands import engagement_level
+from sessionkit.functions.clock import micros_between
 from sessionkit.operators.cleaning import coerce_timestamps
 
 _DAY_MICROS = 86_400_000_000
@@ -29,7 +30,7 @@ def add_cohort(df: DataFrame, created: str = "account_created") -> DataFrame:
 def elapsed_whole_days(start: Column, end: Column) -> Column:
     """floor((end - start) / 24h) in elapsed time, exactly (23:00 to 01:00
     the next day is 0, the reverse -1)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = micros_between(start, end)
     return ((micros - F.pmod(micros, F.lit(_DAY_MICROS))) / F.lit(_DAY_MICROS)).cast("long")
 
 

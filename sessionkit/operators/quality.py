@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionkit.functions.clock import micros_between
 from sessionkit.functions.measures import hundredths, pct_2dp
 from sessionkit.functions.parsing import normalize_status, parse_date, parse_price, parse_timestamp
 from sessionkit.functions.text import strip_ws
@@ -192,7 +193,7 @@ def source_freshness(raw: DataFrame, as_of: dt.datetime | str, col: str = "accou
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     newest = raw.agg(F.max(parse_timestamp(col)).alias("max_loaded_at"))
-    micros = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz"))
+    micros = micros_between(F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz"))
     return newest.select("max_loaded_at", (micros.cast("double") / F.lit(3.6e9)).alias("age_hours"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionkit.functions.bands import engagement_band, price_band
-from sessionkit.functions.clock import hour_start
+from sessionkit.functions.clock import hour_start, micros_between
 from sessionkit.functions.measures import (
     half_up_div,
     hundredths,
@@ -256,7 +256,7 @@ def session_report(wide: DataFrame, users: DataFrame, k: int = 50, with_minutes:
     rows = wide.filter(F.col("login_time") <= F.col("logout_time")).select(
         "session_id", "transact_id", "user_id", "login_time", "logout_time", "session_duration_minutes"
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("login_time"), F.col("logout_time"))
+    micros = micros_between(F.col("login_time"), F.col("logout_time"))
     joined = rows.join(u, on="user_id", how="inner")
     return (
         joined.select(
@@ -489,7 +489,7 @@ def dashboard_series(lifecycle: DataFrame, purchases: DataFrame, engagement: Dat
             long(
                 engagement,
                 "hourly",
-                F.date_format("hour_of_day", "yyyy-MM-dd HH:mm:ss"),
+                F.col("hour_of_day").cast("string"),
                 ["total_sessions", "unique_users"],
             )
         )

@@ -5,7 +5,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from sessionkit.functions import bands, keys, measures, parsing, text, user_agent
+from sessionkit.functions import bands, clock, keys, measures, parsing, text, user_agent
 
 
 def one_col(spark, values, type_="string"):
@@ -129,3 +129,22 @@ def test_user_agent_families(spark):
         ("Desktop", "Other", "Other"),
         ("Desktop", "Other", "Other"),
     ]
+
+
+def test_times_that_clocks_skip_stay_as_they_are(spark):
+    """On this day New York has no 02:30; values without a zone have."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        login = parsing.parse_timestamp("v")
+        got = one_col(spark, ["2024-03-10T02:30:15.25", "1969-12-31 23:59:59.5", None]).select(
+            keys.transaction_id(F.lit("u"), "v"),
+            clock.as_wall_clock(clock.as_instant(login)).cast("string"),
+            clock.hour_start(login).cast("string"),
+            clock.micros_between(F.lit("2024-03-10 01:30:15").cast("timestamp_ntz"), login),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got[0]) == ("txn_u_20240310023015", "2024-03-10 02:30:15.25", "2024-03-10 02:00:00", 3_600_250_000)
+    assert tuple(got[1])[:3] == ("txn_u_19691231235959", "1969-12-31 23:59:59.5", "1969-12-31 23:00:00")
+    assert tuple(got[2]) == (None,) * 4
