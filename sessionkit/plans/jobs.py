@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionkit.config import work_dir
 from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
 from sessionkit.plans import pipeline
+from sessionkit.sources import state
 from sessionkit.sources.files import read_materialized, run_stamp
 from sessionkit.sources.report_store import read_latest_report as read_stored_report
 from sessionkit.sources.schemas import ORDER_COLUMNS
@@ -26,7 +27,7 @@ from sessionkit.streaming import aggregates, feed, ingest
 AS_OF = "2025-01-01 00:00:00"
 # To be raised whenever incremental loads or streams compute something
 # differently, so that they start over instead of going on from old results.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def validated_sessions(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -369,22 +370,36 @@ def _keyed_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return initial, batches
 
 
-def _state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """The folder in which a job keeps what it has done with these tables, so
-    that the next call goes on from there."""
+def _state_base(spark: SparkSession, name: str, tables_dir: str) -> str:
     key = f"{STATE_VERSION} {tables_dir.rstrip('/')}"
     return work_dir(spark, name, hashlib.sha256(key.encode()).hexdigest()[:16])
 
 
+def _state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder in which an incremental load keeps what it has done with these
+    tables, so that the next call goes on from there. It starts over if the
+    initial export or a delivery was replaced."""
+    export = state.file_versions(spark, table_path(tables_dir, "activity_raw"))
+    deliveries = state.delivery_versions(read_activity_batches(spark, tables_dir))
+    return state.resumable_dir(spark, _state_base(spark, name, tables_dir), [export, *deliveries], in_order=True)
+
+
+def _feed_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The same for the feed's streams, which start over if a feed file that
+    they may have read was replaced or removed."""
+    files = state.file_versions(spark, table_path(tables_dir, "api_feed"))
+    return state.resumable_dir(spark, _state_base(spark, "feed", tables_dir), files, in_order=False)
+
+
 def incremental_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    initial, batches = _keyed_inputs(spark, tables_dir)
     path = _state_dir(spark, "incremental_session_load", tables_dir)
+    initial, batches = _keyed_inputs(spark, tables_dir)
     return incremental.load_incrementally(spark, path, initial, batches, watermark=True).current()
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    initial, batches = _keyed_inputs(spark, tables_dir)
     path = _state_dir(spark, "upsert_sessions", tables_dir)
+    initial, batches = _keyed_inputs(spark, tables_dir)
     return incremental.load_incrementally(spark, path, initial, batches, watermark=False).current()
 
 
@@ -401,9 +416,9 @@ def batch_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _state_dir(spark, "refresh_dim_user", tables_dir)
     initial = cleaning.validate_sessions(read_activity_raw(spark, tables_dir))
     batches = cleaning.validate_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
-    path = _state_dir(spark, "refresh_dim_user", tables_dir)
     return incremental.refresh_user_dimension(spark, path, initial, batches).current()
 
 
@@ -431,7 +446,7 @@ INGEST_LEAD = [
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
-    return ingest.run_ingest(spark, table_path(tables_dir, "api_feed"), _state_dir(spark, "feed", tables_dir))
+    return ingest.run_ingest(spark, table_path(tables_dir, "api_feed"), _feed_dir(spark, tables_dir))
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
