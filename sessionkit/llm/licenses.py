@@ -1,7 +1,7 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A paragraph is a line of text, and its features are its pairs of neighbouring
-words. A sparse logistic regression tells the licence families below from each
+words. A notice may also be wrapped over several lines, up to the next blank one. A sparse logistic regression tells the licence families below from each
 other and from ordinary text, the class ``unknown``. Its training rows are the
 templates, alone and inside ordinary sentences, and paragraphs of the corpus,
 weighted so that a licence notice is as rare as it usually is. A prediction
@@ -105,6 +105,46 @@ def learn_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return Model(families, [float(b) for b in fitted.interceptVector], weights)
 
 
+def lines_in_context(text: Column) -> Column:
+    """For every line of a plain text: the line before, the line itself and the
+    words that follow it up to the next blank line, as far as a notice goes."""
+    most = 2 * max(len(re.findall(r"\w+", t)) for ts in TEMPLATES.values() for t in ts)
+    trimmed = F.concat(F.lit("\n"), F.regexp_replace(text, r" *\n *", "\n"))
+    return F.regexp_extract_all(trimmed, F.lit(rf"(?md)^(?=([^\n]*\n[^\n]*(?:[ \n][^ \n]+){{0,{most}}}))"), F.lit(1))
+
+
+def wrapped_notices(texts: DataFrame, templates: list[list[str]], least_likeness: float) -> DataFrame:
+    """Notices that only come up to ``least_likeness`` over several lines of the
+    plain ``text``: ``doc_id``, ``paragraph`` (first line) and the word ``pairs``
+    shared with the closest template."""
+    # A text that has enough pairs of a template has at least one of its longest,
+    # as there are more of these than may be missing.
+    may_miss = lambda pairs: int((1 - least_likeness) * len(pairs) + 1e-9)
+    signs = any_pair({pair for t in templates for pair in sorted(t, key=len)[-may_miss(t) - 1 :]})
+    likely = texts.where(F.regexp_replace("text", r"[ \n]+", " ").rlike(signs))
+    # The outer form keeps Spark from splitting all texts to look for empty ones.
+    lines = likely.select("doc_id", F.posexplode_outer(lines_in_context(F.col("text"))).alias("paragraph", "context"))
+    near = lines.where(F.translate("context", "\n", " ").rlike(signs)).select("doc_id", "paragraph", F.split("context", "\n").alias("lines"))
+
+    shared = lambda pairs, template: F.size(F.array_intersect(pairs, template)) / F.size(template)
+    joined = lambda lines: word_pairs(F.array_join(lines, " "))
+    after = F.slice("lines", 3, 1 << 30)
+    spans = near.where(F.size(after) > 0).select(
+        "doc_id", "paragraph", joined(F.slice("lines", 2, 1 << 30)).alias("onward"), joined(after).alias("later"),
+        F.when(F.element_at("lines", 1) != "", joined("lines")).alias("earlier"), F.transform(F.slice("lines", 2, 1 << 30), word_pairs).alias("each"),
+    )
+    # The closest template that the first line has a part in.
+    known = F.array(*[F.array(*map(F.lit, t)) for t in templates])
+    fits = F.transform(known, lambda t: F.struct(F.when(shared("onward", t) > shared("later", t), shared("onward", t)).otherwise(0.0).alias("likeness"), t.alias("pairs")))
+    best = spans.select("*", F.explode_outer(F.array(F.array_max(fits))).alias("best"))
+    template = F.col("best.pairs")
+    begins = F.coalesce(shared("earlier", template) <= F.col("best.likeness"), F.lit(True))
+    one_line_does = F.exists("each", lambda line: shared(line, template) >= least_likeness)
+    return best.where((F.col("best.likeness") >= least_likeness) & begins & ~one_line_does).select(
+        "doc_id", "paragraph", F.array_intersect("onward", template).alias("pairs")
+    )
+
+
 def scan_licenses(
     docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text", least_likeness: float = 0.6,
     least_notice: float = 0.05,
@@ -115,12 +155,19 @@ def scan_licenses(
     family) and ``likeness`` (share of the closest template's word pairs that
     the paragraph has).
 
+    A notice wrapped over several lines is reported at its first line; its other
+    lines may have rows of their own as ``unknown``.
     ``family`` is ``unknown`` if the classifier says so or no template of the
     predicted family comes up to ``least_likeness``. NULL and empty texts and
     empty tables give no rows; repeated rows are reported each time.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(plain(whole_text(text)), r"\n")).alias("paragraph", "line"))
-    found = lines.where(F.col("line").rlike(any_pair(model.weights))).select("doc_id", "paragraph", word_pairs(F.col("line")).alias("pairs"))
+    spark = docs.sparkSession
+    parts = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
+    templates = parts.select("family", word_pairs(plain(F.col("text"))).alias("pairs")).collect()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), plain(whole_text(text)).alias("text"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "line"))
+    on_one_line = lines.where(F.col("line").rlike(any_pair(model.weights))).select("doc_id", "paragraph", word_pairs(F.col("line")).alias("pairs"))
+    found = on_one_line.union(wrapped_notices(texts, [t.pairs for t in templates], least_likeness))
 
     def numbers(values: list[float]) -> Column:
         return F.array(*[F.lit(float(v)) for v in values])
@@ -133,9 +180,6 @@ def scan_licenses(
     # in its whole expression at every mention.
     scored = found.select("*", F.explode_outer(F.array(F.aggregate(weighted, numbers(model.intercepts), add))).alias("scores"))
     top = F.array_max("scores")
-    spark = docs.sparkSession
-    parts = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
-    templates = parts.select("family", word_pairs(plain(F.col("text"))).alias("pairs")).collect()
     names = F.array(*[F.lit(f) for f in model.families])
     predicted = scored.withColumn("predicted", F.element_at(names, F.array_position("scores", top).cast("int"))).withColumn(
         "probability", 1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - top))

@@ -74,6 +74,28 @@ def test_license_notices_are_found_and_ordinary_text_is_not(frame, odd_rows):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(500, 1, "MIT"), (501, 0, "Apache-2.0")]
 
 
+def test_notices_wrapped_over_lines_are_found_once_at_their_first_line(frame, odd_rows):
+    bsd = """# Copyright the authors
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    mit = """Some words about it
+Permission is hereby granted, free of
+charge, to any person obtaining a copy
+of this software and associated
+documentation files (the "Software"), to deal
+Licensed under CC BY 4.0."""
+    docs = frame(odd_rows + [(500, bsd, "a"), (501, gpl, "a"), (502, mit, "a"), (503, "Released under the\n\nMIT License", "a")])
+    found = licenses.scan_licenses(docs, licenses.learn_licenses(docs)).where("family <> 'unknown'").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (500, 2, "BSD-3-Clause"), (501, 1, "GPL-3.0"), (502, 1, "MIT"), (502, 5, "CC-BY-4.0"),
+    ]
+
+
 def tokens(text):
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     return [w for w in lower.translate({c: " " for c in range(9, 14)}).split(" ") if w] + ["\n"]
