@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionkit.config import work_dir
+from sessionkit.functions.clock import hour_start
 from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
@@ -27,7 +28,7 @@ from sessionkit.streaming import aggregates, feed, ingest
 AS_OF = "2025-01-01 00:00:00"
 # To be raised whenever incremental loads or streams compute something
 # differently, so that they start over instead of going on from old results.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def validated_sessions(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -473,7 +474,9 @@ def _run_final_windows(spark: SparkSession, paths: ingest.IngestPaths) -> DataFr
 
 def stream_hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _ingested(spark, tables_dir)
-    emitted = _run_final_windows(spark, paths)
+    # Hours in which a session was taken back are computed again.
+    taken_back = ingest.read_changes(spark, paths).where("change = -1").select(hour_start("login_time").alias("window_start"))
+    emitted = _run_final_windows(spark, paths).join(taken_back, "window_start", "left_anti")
     return aggregates.with_open_windows(emitted, ingest.read_sessions(spark, paths))
 
 
@@ -487,7 +490,7 @@ def _run_changelog(spark: SparkSession, paths: ingest.IngestPaths, name: str, bu
 
 def stream_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _ingested(spark, tables_dir)
-    return _run_changelog(spark, paths, "product_revenue", aggregates.product_revenue_stream, ["product_name"])
+    return _run_changelog(spark, paths, "product_revenue", aggregates.product_revenue_stream, ["product_name"]).where("total_views > 0")
 
 
 def stream_user_sessions_running(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sessionkit.functions.clock import as_instant, as_wall_clock, hour_start
 from sessionkit.functions.measures import hundredths, mean_2dp, pct_2dp, round_2dp
-from sessionkit.streaming.ingest import IngestPaths, read_sessions
+from sessionkit.streaming.ingest import IngestPaths, read_changes
 
 # Greatest delay between a session's login and its arrival in the feed:
 # redeliveries up to three days after logout, sessions of up to a few hours.
@@ -31,8 +31,8 @@ LOGIN_LATENESS = "4 days"
 
 def read_sessions_stream(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The ingested session table as a stream: new batch folders as they
-    appear."""
-    schema = read_sessions(spark, paths).schema
+    appear. Rows with ``change`` -1 take a session back."""
+    schema = read_changes(spark, paths).schema
     return spark.readStream.schema(schema).parquet(paths.sessions_glob)
 
 
@@ -44,6 +44,15 @@ def _rev_h() -> Column:
     return F.when(_completed(), hundredths("price")).otherwise(F.lit(0))
 
 
+def _total(amount: Column) -> Column:
+    """The sum over sessions, less those taken back."""
+    return F.sum(F.when(F.col("change") < 0, -amount).otherwise(amount))
+
+
+def _number(condition: Column) -> Column:
+    return _total(F.coalesce(condition, F.lit(False)).cast("long"))
+
+
 # ---------------------------------------------------------------------------
 # Hourly engagement (append mode, final windows)
 
@@ -61,11 +70,11 @@ def _hourly_measures(per_user: DataFrame, window_col: Column) -> DataFrame:
 
 def _per_user_measures() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("_sessions"),
-        F.sum(hundredths("session_duration_minutes")).alias("_min"),
-        F.count("session_duration_minutes").alias("_n_min"),
-        F.count_if(F.coalesce(_completed(), F.lit(False))).alias("_done"),
-        F.sum(_rev_h()).alias("_rev"),
+        _number(F.lit(True)).alias("_sessions"),
+        _total(hundredths("session_duration_minutes")).alias("_min"),
+        _number(F.col("session_duration_minutes").isNotNull()).alias("_n_min"),
+        _number(_completed()).alias("_done"),
+        _total(_rev_h()).alias("_rev"),
     ]
 
 
@@ -94,7 +103,7 @@ def hourly_engagement(sessions: DataFrame) -> DataFrame:
     """Batch form of the same measures, used to close the windows still open
     when a bounded replay ends (the watermark never passes them)."""
     hour = hour_start("login_time")
-    per_user = sessions.groupBy(hour.alias("_h"), "user_id").agg(*_per_user_measures())
+    per_user = sessions.withColumn("change", F.lit(1)).groupBy(hour.alias("_h"), "user_id").agg(*_per_user_measures())
     agg = per_user.groupBy("_h").agg(
         F.sum("_sessions").alias("sessions"),
         F.count("user_id").alias("users"),
@@ -132,9 +141,9 @@ def with_open_windows(emitted: DataFrame, sessions: DataFrame) -> DataFrame:
 def product_revenue_stream(sessions: DataFrame) -> DataFrame:
     """Running per-product views, purchases, revenue and conversion."""
     agg = sessions.groupBy("product_name").agg(
-        F.count(F.lit(1)).alias("total_views"),
-        F.count_if(F.coalesce(_completed(), F.lit(False))).alias("completed_purchases"),
-        F.sum(_rev_h()).alias("_rev"),
+        _number(F.lit(True)).alias("total_views"),
+        _number(_completed()).alias("completed_purchases"),
+        _total(_rev_h()).alias("_rev"),
     )
     return agg.select(
         "product_name",
@@ -148,11 +157,11 @@ def product_revenue_stream(sessions: DataFrame) -> DataFrame:
 def user_sessions_stream(sessions: DataFrame) -> DataFrame:
     """Running per-user funnel counts, revenue and last login."""
     agg = sessions.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count_if(F.coalesce(F.col("session_duration_minutes") > 5, F.lit(False))).alias("engaged"),
-        F.count_if(F.coalesce(F.col("purchase_status") == "pending", F.lit(False))).alias("cart_additions"),
-        F.count_if(F.coalesce(_completed(), F.lit(False))).alias("purchases"),
-        F.sum(_rev_h()).alias("_rev"),
+        _number(F.lit(True)).alias("visits"),
+        _number(F.col("session_duration_minutes") > 5).alias("engaged"),
+        _number(F.col("purchase_status") == "pending").alias("cart_additions"),
+        _number(_completed()).alias("purchases"),
+        _total(_rev_h()).alias("_rev"),
         F.max("login_time").alias("last_login"),
     )
     return agg.select(
@@ -171,7 +180,7 @@ def daily_active_users_stream(sessions: DataFrame, lateness: str = LOGIN_LATENES
     watermark lets the state of days older than the lateness be dropped."""
     events = sessions.withColumn("_event", as_instant(F.col("login_time"))).withWatermark("_event", lateness)
     agg = events.groupBy(F.window("_event", "1 day").alias("window")).agg(
-        F.count(F.lit(1)).alias("sessions"),
+        _number(F.lit(True)).alias("sessions"),
         F.approx_count_distinct("user_id", rsd).alias("approx_users"),
     )
     return agg.select(

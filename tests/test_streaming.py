@@ -63,3 +63,32 @@ def test_redeliveries_across_micro_batches(spark, odd, tmp_path):
     assert len([d for d in os.listdir(paths.sessions) if d.startswith("batch_id=")]) == 4
     batch = feed.first_arrivals(feed.valid_records(feed.feed_records(whole)))
     assert rows_of(got.select(*batch.columns)) == rows_of(batch)
+
+
+def test_the_first_arrival_stays_when_files_are_read_in_reverse_order(spark, tmp_path):
+    """Made-up messages: each session is delivered again a day later, as another
+    product, and the file with the later copies is read first."""
+    import json
+    import os
+    import shutil
+
+    from sessionkit.streaming import aggregates
+
+    def message(offset, user, day, product):
+        body = {"user_id": user, "login_time": "2024-12-01 10:00:00", "logout_time": "2024-12-01 10:30:00", "price": "5.00",
+                "purchase_status": "completed", "product_name": product, "is_active": 1, "session_duration_minutes": 30}
+        return offset, 0, f"2024-12-{day:02d} 12:00:00", json.dumps(body)
+
+    os.mkdir(tmp_path / "feed")
+    for i, (first, day, product) in enumerate([(10, 2, "late"), (0, 1, "early")]):
+        rows = [message(first + n, f"u{n}", day, product) for n in range(3)]
+        df = spark.createDataFrame(rows, "feed_offset long, stream_partition int, received_at string, payload string")
+        df.withColumn("received_at", df.received_at.cast("timestamp")).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        part = next(f for f in os.listdir(tmp_path / f"part{i}") if f.endswith(".parquet"))
+        shutil.copy(tmp_path / f"part{i}" / part, tmp_path / "feed" / f"{i}.parquet")
+        os.utime(tmp_path / "feed" / f"{i}.parquet", (1_700_000_000 + i * 60,) * 2)
+    paths = ingest.run_ingest(spark, str(tmp_path / "feed"), str(tmp_path / "out"), max_files_per_trigger=1)
+    sessions = ingest.read_sessions(spark, paths)
+    assert sorted((r.feed_offset, r.user_id, r.product_name) for r in sessions.collect()) == [(n, f"u{n}", "early") for n in range(3)]
+    totals = jobs._run_changelog(spark, paths, "products", aggregates.product_revenue_stream, ["product_name"])
+    assert {r.product_name: r.total_views for r in totals.collect()} == {"early": 3, "late": 0}
