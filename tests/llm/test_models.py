@@ -89,10 +89,11 @@ charge, to any person obtaining a copy
 of this software and associated
 documentation files (the "Software"), to deal
 Licensed under CC BY 4.0."""
-    docs = frame(odd_rows + [(500, bsd, "a"), (501, gpl, "a"), (502, mit, "a"), (503, "Released under the\n\nMIT License", "a")])
+    lesser = gpl.replace("GNU General", "GNU Lesser General")
+    docs = frame(odd_rows + [(500, bsd, "a"), (501, gpl, "a"), (504, lesser, "a"), (502, mit, "a"), (503, "Released under the\n\nMIT License", "a")])
     found = licenses.scan_licenses(docs, licenses.learn_licenses(docs)).where("family <> 'unknown'").collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
-        (500, 2, "BSD-3-Clause"), (501, 1, "GPL-3.0"), (502, 1, "MIT"), (502, 5, "CC-BY-4.0"),
+        (500, 2, "BSD-3-Clause"), (501, 1, "GPL-3.0"), (502, 1, "MIT"), (502, 5, "CC-BY-4.0"), (504, 1, "LGPL-3.0"),
     ]
 
 
