@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import exact_dedup, language_model, licenses, mixing, near_dedup, packing, quality, toxicity, warc
+from sessionkit.llm import (
+    exact_dedup, language_model, licenses, line_frequency, mixing, near_dedup, packing, quality, resampling, toxicity, warc,
+)
 from sessionkit.llm.text import word_count
 
 
@@ -89,3 +91,18 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     # An id of NULL has no fold and takes part in the training.
     model = language_model.train(docs.where(~F.coalesce("held_out", F.lit(False))))
     return language_model.score(docs, model, ("doc_id", "held_out")).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents that most resembles the benchmark texts, by
+    importance resampling, with the weights of all documents."""
+    docs, target = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    drawn = resampling.resample(docs, target, longest_run=1, seed=2024)
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule measures of every document, and whether it stays once the lines are
+    gone that many documents of its source share."""
+    judged = line_frequency.quality_rules(table(spark, tables_dir, "documents"))
+    return judged.select("doc.doc_id", "rules.*", "removed_words", "base_failed", "kept")

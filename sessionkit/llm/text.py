@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +33,14 @@ def sample_of(docs: DataFrame, doc_id: str, rows: int) -> DataFrame:
     """About ``rows`` rows, chosen by a hash of their id."""
     share = min(1.0, rows / max(1, docs.count()))
     return docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def split_words(text: str) -> list[bytes]:
+    """The words of a text in UTF-8; bytes are split at exactly the white space of :data:`WORD`."""
+    return text.encode().split()
+
+
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A number for each word, the same for equal words, from 0 in order of appearance."""
+    codes = defaultdict(count().__next__)
+    return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
