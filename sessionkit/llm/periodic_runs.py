@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from sessionkit.llm.storage import stored
 from sessionkit.llm.text import split_words, whole_text, word_codes
 
 # Words up to which neighbouring tiles of one octave travel in one row.
@@ -192,9 +193,13 @@ def periodic_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """
     if least_repeats < 4 or least_words < 5:
         raise ValueError("runs must have at least four periods and five words")
-    key = F.unhex(F.md5(F.concat(F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.lit(" "), whole_text(text))))
-    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), whole_text(text).alias("body"))
-    plain, repeating = rows.where(~may_repeat("body")), rows.where(may_repeat("body"))
+    rows = docs.select(F.struct("*").alias("doc"), whole_text(text).alias("body"))
+    plain = rows.where(~may_repeat("body"))
+    # Stored without the second copy of the text, as it is read twice from here on.
+    kept = stored(rows.where(may_repeat("body")).select("doc"), "repeating-texts")
+    body = F.coalesce(F.col("doc").getField(text), F.lit(""))
+    key = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc").getField(doc_id).cast("string"), F.lit("")), F.lit(" "), body)))
+    repeating = kept.select("doc", key.alias("key"), body.alias("body"))
     found = repeating.join(_runs(repeating, least_words, least_repeats), "key", "left")
     runs = F.coalesce("runs", F.array().cast("array<struct<start:bigint,period:bigint,length:bigint>>"))
     starts, ends = F.transform("runs", lambda r: r.start + r.period), F.transform("runs", lambda r: r.start + r.length)
