@@ -12,10 +12,12 @@ from sessionkit.functions.parsing import (
 from sessionkit.functions.keys import NULL_KEY_PART, surrogate_key, transaction_id
 from sessionkit.functions.measures import (
     half_up_div,
-    hundredths,
     mean_2dp,
     pct_2dp,
     round_2dp,
+    total,
+    total_2dp,
+    total_mean_2dp,
 )
 from sessionkit.functions.user_agent import browser_family, device_family, os_family
 from sessionkit.functions.bands import (
@@ -37,10 +39,12 @@ __all__ = [
     "surrogate_key",
     "transaction_id",
     "half_up_div",
-    "hundredths",
     "mean_2dp",
     "pct_2dp",
     "round_2dp",
+    "total",
+    "total_2dp",
+    "total_mean_2dp",
     "browser_family",
     "device_family",
     "os_family",

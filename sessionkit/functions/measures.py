@@ -2,12 +2,15 @@
 
 Report measures are rounded half-up to two decimals. Rounding a floating mean
 or a decimal quotient can land on the wrong side of a tie (the double 1.005 is
-below 1.005), so money and minutes are summed as exact decimals, in hundredths
-with four more digits, and only the final measure is rounded, with exact
+below 1.005), so money and minutes are summed as exact decimals, and only the final measure is rounded, with exact
 arithmetic: ``round_half_up(a / b) = floor((2|a| + b) / 2b)`` with the sign of
 ``a``. Only the final value is turned into a double, which is the double
 nearest to the exact two-decimal result in every engine.
 
+Decimals end somewhere, and price text may have any number of digits. So a
+total is a struct of two sums: ``exact`` adds up all amounts below 10^15 to
+twelve decimals, ``large`` the others as doubles, which have no fraction to lose.
+
 Arguments are columns or SQL expressions (usually column names). Each helper
 builds a single SQL expression, so a report's measures cost one call into the
 JVM each rather than one per arithmetic node.
@@ -20,8 +23,7 @@ from pyspark.sql import functions as F
 
 _D = "DECIMAL(38,4)"
 _WHOLE = "DECIMAL(38,0)"
-# Amounts beyond this count as this much, so that no single value can overflow a sum.
-_LARGEST = "1e24D"
+_LARGE = 1e15
 
 
 def _half_up_sql(num: str, den: str) -> str:
@@ -36,12 +38,38 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def hundredths(col: Column | str) -> Column:
-    """An amount (price, minutes) in hundredths, exact to a ten-thousandth of
-    one and not rounded to whole ones. NaN becomes NULL."""
-    c = _c(col).cast("double")
-    amount = F.least(F.greatest(c, F.expr(f"-{_LARGEST}")), F.expr(_LARGEST)).cast("decimal(32,6)")
-    return F.when(c.isNotNull() & ~F.isnan(c), (amount * F.lit(100)).cast(_D.lower()))
+def total(amount: Column | str) -> Column:
+    """Aggregate: the total of an amount as (``exact``, ``large``). NULL and NaN do not count."""
+    c = _c(amount).cast("double")
+    exact = F.when(F.abs(c) < _LARGE, c).cast("decimal(28,12)")
+    return F.struct(F.sum(exact).alias("exact"), F.sum(F.when((F.abs(c) >= _LARGE) & ~F.isnan(c), c)).alias("large"))
+
+
+def total_of(totals: str) -> Column:
+    """Aggregate: the total of a column of totals."""
+    return F.struct(F.sum(f"{totals}.exact").alias("exact"), F.sum(f"{totals}.large").alias("large"))
+
+
+def _with_large(exact: str, large: str) -> str:
+    return f"CASE WHEN {exact} IS NOT NULL OR {large} IS NOT NULL THEN coalesce(CAST({exact} AS DOUBLE), 0D) + coalesce({large}, 0D) END"
+
+
+def total_value(name: str) -> Column:
+    """A total as a double, not rounded; NULL if it has no amounts."""
+    return F.expr(_with_large(f"{name}.exact", f"{name}.large"))
+
+
+def total_2dp(name: str) -> Column:
+    """A total rounded half-up to two decimals, as double; NULL if it has no amounts."""
+    return F.expr(_with_large(f"round({name}.exact, 2)", f"{name}.large"))
+
+
+def total_mean_2dp(name: str, count: str) -> Column:
+    """A total over a count, rounded half-up to two decimals; NULL when the
+    count is 0. Digits of the total that cannot decide the rounding are cut."""
+    hundredths = f"(CASE WHEN {name}.exact < 0 THEN -1 ELSE 1 END * CAST(floor(abs({name}.exact), 6) * 100 AS {_D}))"
+    mean = f"(CAST({_half_up_sql(hundredths, f'({count})')} AS {_D}) / 100)"
+    return F.expr(_with_large(mean, f"({name}.large / nullif({count}, 0))"))
 
 
 def half_up_div(num: Column | str, den: Column | str) -> Column:
@@ -67,8 +95,8 @@ def mean_2dp(total: Column | str, count: Column | str, scale: int = 100) -> Colu
     """Mean rounded half-up to two decimals, as double.
 
     ``total`` is a sum of values in units of 1/``scale``: hundredths
-    (scale 100, the default) for money and minutes, or plain integers
-    (scale 1) for counts and day differences. NULL when count is 0."""
+    (scale 100, the default), or plain integers (scale 1) for counts and day
+    differences. NULL when count is 0."""
     if scale > 100 or 100 % scale:
         raise ValueError("scale must be a divisor of 100")
     factor = 100 // scale

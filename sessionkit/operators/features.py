@@ -11,15 +11,17 @@ rows of one user (a window over ``user_id`` would).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionkit.functions.bands import engagement_level
 from sessionkit.functions.clock import micros_between
+from sessionkit.functions.measures import total, total_value
 from sessionkit.operators.cleaning import coerce_timestamps
 
 _DAY_MICROS = 86_400_000_000
-_EXACT = "decimal(38,9)"
 
 
 def add_cohort(df: DataFrame, created: str = "account_created") -> DataFrame:
@@ -104,27 +106,33 @@ def add_price_quartile(df: DataFrame, price: str = "price", approximate: bool =
     )
 
 
-def add_lifetime_value(df: DataFrame, user: str = "user_id", price: str = "price") -> DataFrame:
+def add_lifetime_value(
+    df: DataFrame, user: str = "user_id", price: str = "price", store: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``customer_lifetime_value``: the user's total price over all their rows
-    and statuses (summed exactly); 0 for a NULL user."""
+    and statuses (summed exactly); 0 for a NULL user. ``store`` writes the
+    totals and returns them as a stored table: only a join of plain tables lets
+    adaptive execution split a user with a large share of all rows."""
     totals = (
         df.filter(F.col(user).isNotNull())
         .groupBy(user)
-        .agg(F.sum(F.col(price).cast(_EXACT)).alias("_clv"))
+        .agg(total(price).alias("_clv"))
+        .select(user, total_value("_clv").alias("_clv"))
     )
+    if store:
+        totals = store(totals)
     out = df.join(totals, on=user, how="left")
-    return out.withColumn(
-        "customer_lifetime_value", F.coalesce(F.col("_clv").cast("double"), F.lit(0.0))
-    ).drop("_clv").select(*df.columns, "customer_lifetime_value")
+    return out.select(*df.columns, F.coalesce("_clv", F.lit(0.0)).alias("customer_lifetime_value"))
 
 
-def enrich_activity(df: DataFrame) -> DataFrame:
-    """All five features: cohort, age, engagement, price tier, lifetime value."""
+def enrich_activity(df: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """All five features: cohort, age, engagement, price tier, lifetime value
+    (for ``store`` see :func:`add_lifetime_value`)."""
     return (
         coerce_timestamps(df)
         .transform(add_cohort)
         .transform(add_user_age)
         .transform(add_engagement_level)
         .transform(add_price_quartile)
-        .transform(add_lifetime_value)
+        .transform(add_lifetime_value, store=store)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionkit.functions.clock import micros_between
-from sessionkit.functions.measures import hundredths, pct_2dp
+from sessionkit.functions.measures import pct_2dp, total, total_value
 from sessionkit.functions.parsing import normalize_status, parse_date, parse_price, parse_timestamp
 from sessionkit.functions.text import strip_ws
 from sessionkit.functions.user_agent import browser_family, device_family, os_family
@@ -123,7 +123,7 @@ def batch_summary(batches: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("is_active").try_cast("int") == 1).alias("active_rows"),
-        F.sum(F.when(valid, hundredths(price))).alias("_s"),
+        total(F.when(valid, price)).alias("_s"),
         _count_if(valid).alias("_n"),
     )
     return agg.select(
@@ -131,7 +131,7 @@ def batch_summary(batches: DataFrame) -> DataFrame:
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
         "rows",
         "active_rows",
-        F.when(F.col("_n") > 0, F.col("_s").cast("double") / (F.col("_n") * 100).cast("double")).alias("avg_price"),
+        F.when(F.col("_n") > 0, total_value("_s") / F.col("_n")).alias("avg_price"),
     ).orderBy("batch_no")
 
 

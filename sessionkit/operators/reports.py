@@ -2,8 +2,8 @@
 
 Each report is one aggregation (two for the funnel) of partial-aggregatable
 measures, so a skewed group never gathers its rows in one task. Counts are
-exact; money and minutes are summed as exact hundredths and every rounded
-measure uses exact half-up integer division (``sessionkit.functions.measures``).
+exact; money and minutes are summed as exact decimals and every measure is rounded
+once, half-up (``sessionkit.functions.measures``).
 Reports that need user attributes pre-aggregate the sessions per user before
 joining the user dimension, so the join is one-to-one and carries one row per
 user instead of one per session.
@@ -20,23 +20,23 @@ from sessionkit.functions.bands import engagement_band, price_band
 from sessionkit.functions.clock import hour_start, micros_between
 from sessionkit.functions.measures import (
     half_up_div,
-    hundredths,
     mean_2dp,
     pct_2dp,
-    round_2dp,
+    total,
+    total_2dp,
+    total_mean_2dp,
+    total_of,
 )
 from sessionkit.operators.features import add_price_quartile
 
-_D = "decimal(38,0)"
-
 
 def _completed() -> Column:
     return F.col("purchase_status") == "completed"
 
 
-def _revenue_h() -> Column:
-    """Hundredths of revenue of a row: its price when completed, else 0."""
-    return F.when(_completed(), hundredths("price")).otherwise(F.lit(0))
+def _revenue() -> Column:
+    """Revenue of a row: its price when completed, else 0."""
+    return F.when(_completed(), F.coalesce("price", F.lit(0.0))).otherwise(F.lit(0.0))
 
 
 def _count_if(cond: Column) -> Column:
@@ -88,14 +88,14 @@ def purchase_report(wide: DataFrame) -> DataFrame:
     agg = wide.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("total_views"),
         _count_if(_completed()).alias("completed_purchases"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return agg.select(
         "product_name",
         "total_views",
         "completed_purchases",
-        mean_2dp("_rev", "total_views").alias("avg_purchase_value"),
-        round_2dp("_rev").alias("total_revenue"),
+        total_mean_2dp("_rev", "total_views").alias("avg_purchase_value"),
+        total_2dp("_rev").alias("total_revenue"),
         pct_2dp("completed_purchases", "total_views").alias("conversion_rate"),
     ).orderBy(F.desc("total_revenue"), F.asc_nulls_last("product_name"))
 
@@ -108,22 +108,22 @@ def demographics_report(wide: DataFrame, min_sessions: int = 10) -> DataFrame:
     minutes, distinct (active) users, sessions, conversion rate and mean
     revenue per row, by users descending."""
     agg = wide.groupBy(*PLATFORM).agg(
-        F.sum(hundredths("session_duration_minutes")).alias("_min"),
+        total("session_duration_minutes").alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count(F.lit(1)).alias("total_sessions"),
         _count_if(_completed()).alias("_done"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return (
         agg.filter(F.col("total_sessions") > min_sessions)
         .select(
             *PLATFORM,
-            mean_2dp("_min", "_n_min").alias("avg_session_duration"),
+            total_mean_2dp("_min", "_n_min").alias("avg_session_duration"),
             "unique_users",
             "total_sessions",
             pct_2dp("_done", "total_sessions").alias("conversion_rate"),
-            mean_2dp("_rev", "total_sessions").alias("avg_purchase_value"),
+            total_mean_2dp("_rev", "total_sessions").alias("avg_purchase_value"),
         )
         .orderBy(F.desc("unique_users"), *[F.asc_nulls_last(c) for c in PLATFORM])
     )
@@ -136,10 +136,10 @@ def _per_user(wide: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.sum(hundredths("price")).alias("_price"),
+            total("price").alias("_price"),
             F.count("price").alias("_n_price"),
             _count_if(_completed()).alias("_done"),
-            F.sum(_revenue_h()).alias("_rev"),
+            total(_revenue()).alias("_rev"),
         )
     )
 
@@ -155,16 +155,16 @@ def business_report(wide: DataFrame, users: DataFrame, min_users: int = 5, k: in
         F.sum("_price").alias("_price"),
         F.sum("_n_price").alias("_n_price"),
         F.sum("_done").alias("completed_purchases"),
-        F.sum("_rev").alias("_rev"),
+        total_of("_rev").alias("_rev"),
     )
     return (
         agg.filter(F.col("unique_users") > min_users)
         .select(
             "job_title",
             "unique_users",
-            mean_2dp("_price", "_n_price").alias("avg_cart_value"),
+            total_mean_2dp("_price", "_n_price").alias("avg_cart_value"),
             "completed_purchases",
-            round_2dp("_rev").alias("total_revenue"),
+            total_2dp("_rev").alias("total_revenue"),
             pct_2dp("completed_purchases", "_rows").alias("conversion_rate"),
         )
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("job_title"))
@@ -178,19 +178,19 @@ def engagement_report(wide: DataFrame, k: int = 24) -> DataFrame:
     agg = wide.groupBy(hour_of("login_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.sum(hundredths("session_duration_minutes")).alias("_min"),
+        total("session_duration_minutes").alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
         _count_if(_completed()).alias("completed_purchases"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return (
         agg.select(
             "hour_of_day",
             "total_sessions",
             "unique_users",
-            mean_2dp("_min", "_n_min").alias("avg_session_duration"),
+            total_mean_2dp("_min", "_n_min").alias("avg_session_duration"),
             "completed_purchases",
-            round_2dp("_rev").alias("revenue"),
+            total_2dp("_rev").alias("revenue"),
         )
         .orderBy(F.desc("total_sessions"), F.asc_nulls_last("hour_of_day"))
         .limit(k)
@@ -229,7 +229,7 @@ def churn_by_price_band(wide: DataFrame) -> DataFrame:
     """Churn per fixed price band, by mean price."""
     agg = wide.groupBy(price_band("price").alias("price_tier")).agg(
         *_churn_measures(),
-        F.sum(hundredths("price")).alias("_price"),
+        total("price").alias("_price"),
         F.count("price").alias("_n_price"),
     )
     return agg.select(
@@ -237,7 +237,7 @@ def churn_by_price_band(wide: DataFrame) -> DataFrame:
         "total_users",
         "churned_users",
         pct_2dp("churned_users", "total_users").alias("churn_rate"),
-        mean_2dp("_price", "_n_price").alias("avg_price"),
+        total_mean_2dp("_price", "_n_price").alias("avg_price"),
     ).orderBy(F.asc_nulls_last("avg_price"))
 
 
@@ -290,7 +290,7 @@ def user_funnel_stages(wide: DataFrame) -> DataFrame:
         _count_if(F.col("session_duration_minutes") > 5).alias("engaged"),
         _count_if(F.col("purchase_status") == "pending").alias("cart_additions"),
         _count_if(_completed()).alias("purchases"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return agg.select(
         "user_id",
@@ -298,18 +298,14 @@ def user_funnel_stages(wide: DataFrame) -> DataFrame:
         "engaged",
         "cart_additions",
         "purchases",
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+        total_2dp("_rev").alias("revenue"),
     )
 
 
 def funnel_overall(stages: DataFrame) -> DataFrame:
     """One row from the per-user stages: totals, four stage rates and
     per-user means (the NULL-user group counts as a user in the means)."""
-    rev_h = hundredths("revenue")
-    # Each user's revenue per purchase in millionths, rounded half-up.
-    ratio = F.when(F.col("purchases") > 0, half_up_div(rev_h.cast(_D) * F.lit(10000), F.col("purchases"))).otherwise(
-        F.lit(0).cast(_D)
-    )
+    ratio = F.when(F.col("purchases") > 0, F.col("revenue") / F.col("purchases")).otherwise(F.lit(0.0))
     agg = stages.agg(
         F.count("user_id").alias("total_users"),
         F.count(F.lit(1)).alias("_groups"),
@@ -317,21 +313,21 @@ def funnel_overall(stages: DataFrame) -> DataFrame:
         F.sum("engaged").alias("engaged_sessions"),
         F.sum("cart_additions").alias("cart_additions"),
         F.sum("purchases").alias("completed_purchases"),
-        F.sum(rev_h).alias("_rev"),
-        F.sum(ratio).alias("_ratio"),
+        total("revenue").alias("_rev"),
+        total(ratio).alias("_ratio"),
     )
 
-    def total(c: str) -> Column:
+    def count(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
     out = agg.select(
         "total_users",
         "_groups",
-        total("total_visits").alias("total_visits"),
-        total("engaged_sessions").alias("engaged_sessions"),
-        total("cart_additions").alias("cart_additions"),
-        total("completed_purchases").alias("completed_purchases"),
-        F.coalesce("_rev", F.lit(0)).alias("_rev"),
+        count("total_visits").alias("total_visits"),
+        count("engaged_sessions").alias("engaged_sessions"),
+        count("cart_additions").alias("cart_additions"),
+        count("completed_purchases").alias("completed_purchases"),
+        "_rev",
         "_ratio",
     )
     return out.select(
@@ -340,7 +336,7 @@ def funnel_overall(stages: DataFrame) -> DataFrame:
         "engaged_sessions",
         "cart_additions",
         "completed_purchases",
-        round_2dp("_rev").alias("total_revenue"),
+        F.coalesce(total_2dp("_rev"), F.lit(0.0)).alias("total_revenue"),
         pct_2dp("engaged_sessions", "total_visits").alias("visit_to_engagement_rate"),
         pct_2dp("cart_additions", "engaged_sessions").alias("engagement_to_cart_rate"),
         pct_2dp("completed_purchases", "cart_additions").alias("cart_to_purchase_rate"),
@@ -349,7 +345,7 @@ def funnel_overall(stages: DataFrame) -> DataFrame:
         mean_2dp("engaged_sessions", "_groups", scale=1).alias("avg_engaged_sessions_per_user"),
         mean_2dp("cart_additions", "_groups", scale=1).alias("avg_cart_adds_per_user"),
         mean_2dp("completed_purchases", "_groups", scale=1).alias("avg_purchases_per_user"),
-        round_2dp(half_up_div("_ratio", F.col("_groups").cast(_D) * F.lit(10000))).alias("avg_order_value"),
+        total_mean_2dp("_ratio", "_groups").alias("avg_order_value"),
     )
 
 
@@ -379,7 +375,7 @@ def funnel_by_product(wide: DataFrame) -> DataFrame:
 
 def _minutes_mean() -> list[Column]:
     return [
-        F.sum(hundredths("session_duration_minutes")).alias("_min"),
+        total("session_duration_minutes").alias("_min"),
         F.count("session_duration_minutes").alias("_n_min"),
     ]
 
@@ -395,7 +391,7 @@ def churn_by_platform(wide: DataFrame, min_rows: int = 5) -> DataFrame:
             "total_users",
             "churned_users",
             pct_2dp("churned_users", "total_users").alias("churn_rate"),
-            mean_2dp("_min", "_n_min").alias("avg_session_duration"),
+            total_mean_2dp("_min", "_n_min").alias("avg_session_duration"),
         )
         .orderBy(F.desc("churn_rate"), *[F.asc_nulls_last(c) for c in PLATFORM])
     )
@@ -411,7 +407,7 @@ def churn_by_engagement(wide: DataFrame) -> DataFrame:
         "total_users",
         "churned_users",
         pct_2dp("churned_users", "total_users").alias("churn_rate"),
-        mean_2dp("_min", "_n_min").alias("avg_session_duration"),
+        total_mean_2dp("_min", "_n_min").alias("avg_session_duration"),
     ).orderBy(F.asc_nulls_last("avg_session_duration"))
 
 
@@ -419,7 +415,7 @@ def churn_by_status(wide: DataFrame) -> DataFrame:
     """Churn per purchase status with mean price and minutes."""
     agg = wide.groupBy("purchase_status").agg(
         *_churn_measures(),
-        F.sum(hundredths("price")).alias("_price"),
+        total("price").alias("_price"),
         F.count("price").alias("_n_price"),
         *_minutes_mean(),
     )
@@ -428,8 +424,8 @@ def churn_by_status(wide: DataFrame) -> DataFrame:
         "total_users",
         "churned_users",
         pct_2dp("churned_users", "total_users").alias("churn_rate"),
-        mean_2dp("_price", "_n_price").alias("avg_price"),
-        mean_2dp("_min", "_n_min").alias("avg_session_duration"),
+        total_mean_2dp("_price", "_n_price").alias("avg_price"),
+        total_mean_2dp("_min", "_n_min").alias("avg_session_duration"),
     ).orderBy(F.desc("churn_rate"), F.asc_nulls_last("purchase_status"))
 
 
@@ -509,10 +505,10 @@ def daily_activity(wide: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("user_id").alias("users"),
         _count_if(_completed()).alias("purchases"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return agg.select(
-        "login_day", "sessions", "users", "purchases", round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue")
+        "login_day", "sessions", "users", "purchases", total_2dp("_rev").alias("revenue")
     ).orderBy(F.asc_nulls_last("login_day"))
 
 
@@ -522,14 +518,14 @@ def product_tier_revenue(validated: DataFrame) -> DataFrame:
     agg = tiered.groupBy("product_name", "price_tier").agg(
         F.count(F.lit(1)).alias("sessions"),
         _count_if(_completed()).alias("completed"),
-        F.sum(_revenue_h()).alias("_rev"),
+        total(_revenue()).alias("_rev"),
     )
     return agg.select(
         "product_name",
         "price_tier",
         "sessions",
         "completed",
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+        total_2dp("_rev").alias("revenue"),
         pct_2dp("completed", "sessions").alias("conversion_rate"),
     )
 
@@ -543,22 +539,22 @@ def clv_by_cohort(validated: DataFrame) -> DataFrame:
         .agg(
             F.min("account_created").alias("_created"),
             F.count(F.lit(1)).alias("_rows"),
-            F.sum(hundredths("price")).alias("_value"),
+            total("price").alias("_value"),
         )
         .filter(F.col("_created").isNotNull())
     )
     agg = per_user.groupBy(F.date_format("_created", "yyyy-MM").alias("cohort_date")).agg(
         F.count(F.lit(1)).alias("users"),
         F.sum("_rows").alias("sessions"),
-        F.sum("_value").alias("_total"),
-        F.max("_value").alias("_max"),
+        total_of("_value").alias("_total"),
+        F.max(total_2dp("_value")).alias("max_clv"),
     )
     return agg.select(
         "cohort_date",
         "users",
         F.col("sessions").cast("long").alias("sessions"),
-        mean_2dp("_total", "users").alias("mean_clv"),
-        round_2dp("_max").alias("max_clv"),
+        total_mean_2dp("_total", "users").alias("mean_clv"),
+        "max_clv",
     ).orderBy("cohort_date")
 
 
@@ -623,14 +619,14 @@ def revenue_by_state(wide: DataFrame, users: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             _count_if(_completed()).alias("_done"),
-            F.sum(_revenue_h()).alias("_rev"),
+            total(_revenue()).alias("_rev"),
         )
     )
     joined = per_user.join(users.select("user_id", "state"), on="user_id", how="inner")
     agg = joined.groupBy("state", "login_month").agg(
         F.sum("_rows").alias("sessions"),
         F.sum("_done").alias("completed_purchases"),
-        F.sum("_rev").alias("_rev"),
+        total_of("_rev").alias("_rev"),
         F.count(F.lit(1)).alias("active_users"),
     )
     return agg.select(
@@ -638,7 +634,7 @@ def revenue_by_state(wide: DataFrame, users: DataFrame) -> DataFrame:
         "login_month",
         F.col("sessions").cast("long").alias("sessions"),
         F.col("completed_purchases").cast("long").alias("completed_purchases"),
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+        total_2dp("_rev").alias("revenue"),
         pct_2dp("completed_purchases", "sessions").alias("conversion_rate"),
         "active_users",
     )

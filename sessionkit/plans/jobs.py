@@ -14,7 +14,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionkit.config import work_dir
-from sessionkit.functions.clock import hour_start
 from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
@@ -28,7 +27,7 @@ from sessionkit.streaming import aggregates, feed, ingest
 AS_OF = "2025-01-01 00:00:00"
 # To be raised whenever incremental loads or streams compute something
 # differently, so that they start over instead of going on from old results.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def validated_sessions(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -464,20 +463,11 @@ def feed_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_lag_stats(read_api_feed(spark, tables_dir))
 
 
-def _run_final_windows(spark: SparkSession, paths: ingest.IngestPaths) -> DataFrame:
-    result = aggregates.hourly_engagement_stream(aggregates.read_sessions_stream(spark, paths))
-    base = paths.sessions.rsplit("/", 1)[0]
-    out = f"{base}/hourly_engagement"
-    aggregates.write_final_windows(result, out, f"{paths.checkpoints}/hourly_engagement").awaitTermination()
-    return spark.read.schema(result.schema).parquet(out)
-
-
 def stream_hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _ingested(spark, tables_dir)
-    # Hours in which a session was taken back are computed again.
-    taken_back = ingest.read_changes(spark, paths).where("change = -1").select(hour_start("login_time").alias("window_start"))
-    emitted = _run_final_windows(spark, paths).join(taken_back, "window_start", "left_anti")
-    return aggregates.with_open_windows(emitted, ingest.read_sessions(spark, paths))
+    out = f"{paths.sessions.rsplit('/', 1)[0]}/hourly_engagement"
+    aggregates.write_hours(aggregates.read_sessions_stream(spark, paths), out, f"{paths.checkpoints}/hourly_engagement").awaitTermination()
+    return aggregates.read_hours(spark, out)
 
 
 def _run_changelog(spark: SparkSession, paths: ingest.IngestPaths, name: str, build, keys: list[str]) -> DataFrame:

@@ -254,6 +254,19 @@ def read_materialized(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(f"{base}/version={versions[-1]:06d}")
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the Parquet folder ``path`` in one step: readers see all
+    of it or nothing. If the folder is there already, it stays as it is."""
+    spark = df.sparkSession
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempts/{run_stamp()}"
+    df.write.parquet(attempt)
+    if not fs.rename(_fs(spark, attempt)[1], target):
+        raise OSError(f"cannot move {attempt} to {path}")
+
+
 def run_stamp() -> str:
     """A sortable run time stamp, ``yyyyMMdd_HHmmss_ffffff`` (UTC)."""
     t = time.time()

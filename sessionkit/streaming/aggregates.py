@@ -1,10 +1,10 @@
 """Streaming aggregates over the ingested session table.
 
-* Hourly engagement is an event-time windowed aggregation on login time in
-  append mode: a window is written once the watermark has passed it, so
-  every emitted window is final. Distinct users are counted exactly with two
-  chained aggregations (per window and user, then per window), so state holds
-  one row per user and open hour rather than a set per window.
+No result is ever final while the feed runs: a session may arrive long after
+its login, or be taken back in favour of an earlier copy, and then corrects
+what has been published.
+
+* Hourly engagement publishes a new version of every hour that changes.
 * Running per-product and per-user totals and daily active users are
   aggregations in update mode. Each micro-batch appends the rows it changed
   to a change log (one folder per batch id, so a replayed batch overwrites its
@@ -20,14 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.functions.clock import as_instant, as_wall_clock, hour_start
-from sessionkit.functions.measures import hundredths, mean_2dp, pct_2dp, round_2dp
+from sessionkit.functions.clock import hour_start
+from sessionkit.functions.measures import pct_2dp, total, total_2dp, total_mean_2dp, total_of
+from sessionkit.sources.files import list_dirs
 from sessionkit.streaming.ingest import IngestPaths, read_changes
 
-# Greatest delay between a session's login and its arrival in the feed:
-# redeliveries up to three days after logout, sessions of up to a few hours.
-LOGIN_LATENESS = "4 days"
-
 
 def read_sessions_stream(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The ingested session table as a stream: new batch folders as they
@@ -40,98 +37,87 @@ def _completed() -> Column:
     return F.col("purchase_status") == "completed"
 
 
-def _rev_h() -> Column:
-    return F.when(_completed(), hundredths("price")).otherwise(F.lit(0))
+def _revenue() -> Column:
+    return F.when(_completed(), F.coalesce("price", F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def _total(amount: Column) -> Column:
-    """The sum over sessions, less those taken back."""
-    return F.sum(F.when(F.col("change") < 0, -amount).otherwise(amount))
+def _signed(amount: Column) -> Column:
+    """The amount of a session, negative if the session was taken back."""
+    return F.when(F.col("change") < 0, -amount).otherwise(amount)
 
 
 def _number(condition: Column) -> Column:
-    return _total(F.coalesce(condition, F.lit(False)).cast("long"))
+    """Sessions that meet a condition, less those taken back."""
+    return F.sum(_signed(F.coalesce(condition, F.lit(False)).cast("long")))
 
 
 # ---------------------------------------------------------------------------
-# Hourly engagement (append mode, final windows)
+# Hourly engagement (a new version of every hour that changes)
 
 
-def _hourly_measures(per_user: DataFrame, window_col: Column) -> DataFrame:
-    return per_user.groupBy(window_col.alias("window")).agg(
-        F.sum("_sessions").alias("sessions"),
-        F.count("user_id").alias("users"),
-        F.sum("_min").alias("_min"),
-        F.sum("_n_min").alias("_n_min"),
-        F.sum("_done").alias("purchases"),
-        F.sum("_rev").alias("_rev"),
+def hourly_parts(sessions: DataFrame) -> DataFrame:
+    """Measures per login hour and user, which add up over micro-batches."""
+    return sessions.groupBy(hour_start("login_time").alias("window_start"), "user_id").agg(
+        _number(F.lit(True)).alias("sessions"),
+        total(_signed(F.col("session_duration_minutes"))).alias("minutes"),
+        _number(F.col("session_duration_minutes").isNotNull()).alias("n_minutes"),
+        _number(_completed()).alias("purchases"),
+        total(_signed(_revenue())).alias("revenue"),
     )
 
 
-def _per_user_measures() -> list[Column]:
-    return [
-        _number(F.lit(True)).alias("_sessions"),
-        _total(hundredths("session_duration_minutes")).alias("_min"),
-        _number(F.col("session_duration_minutes").isNotNull()).alias("_n_min"),
-        _number(_completed()).alias("_done"),
-        _total(_rev_h()).alias("_rev"),
-    ]
+def hourly_engagement(parts: DataFrame) -> DataFrame:
+    """Per login hour [h, h+1): sessions, distinct users, mean minutes,
+    purchases and revenue. Users are counted in two steps, so that no hour
+    gathers a set of them."""
+    users = parts.groupBy("window_start", "user_id").agg(
+        F.sum("sessions").alias("sessions"), total_of("minutes").alias("minutes"), F.sum("n_minutes").alias("n_minutes"),
+        F.sum("purchases").alias("purchases"), total_of("revenue").alias("revenue"),
+    )
+    hours = users.groupBy("window_start").agg(
+        F.sum("sessions").alias("sessions"), F.count_if(F.col("user_id").isNotNull() & (F.col("sessions") > 0)).alias("users"),
+        total_of("minutes").alias("minutes"), F.sum("n_minutes").alias("n_minutes"),
+        F.sum("purchases").alias("purchases"), total_of("revenue").alias("revenue"),
+    )
+    return hours.select(
+        "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "sessions", "users",
+        total_mean_2dp("minutes", "n_minutes").alias("avg_minutes"), "purchases", total_2dp("revenue").alias("revenue"),
+    )
 
 
-def _finish_hourly(agg: DataFrame) -> DataFrame:
-    return agg.select(
-        as_wall_clock(F.col("window.start")).alias("window_start"),
-        as_wall_clock(F.col("window.end")).alias("window_end"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.col("users").cast("long").alias("users"),
-        mean_2dp("_min", "_n_min").alias("avg_minutes"),
-        F.col("purchases").cast("long").alias("purchases"),
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
-    )
+class HourWriter:
+    """``foreachBatch`` function that publishes a new version of every hour that
+    a micro-batch touches, however late its sessions come.
 
+    A batch adds its own measures per hour and user to ``parts``, by login day,
+    and adds up the touched hours over all batches so far. So a correction
+    reads the days it concerns, not all sessions. No hour is ever final."""
 
-def hourly_engagement_stream(sessions: DataFrame, lateness: str = LOGIN_LATENESS) -> DataFrame:
-    """Per login hour [h, h+1): sessions, distinct users, mean minutes,
-    purchases and revenue, emitted once the hour can no longer change."""
-    events = sessions.withColumn("_event", as_instant(F.col("login_time"))).withWatermark("_event", lateness)
-    per_user = events.groupBy(F.window("_event", "1 hour"), "user_id").agg(*_per_user_measures())
-    per_hour = _hourly_measures(per_user, F.window(F.window_time("window"), "1 hour"))
-    return _finish_hourly(per_hour)
-
-
-def hourly_engagement(sessions: DataFrame) -> DataFrame:
-    """Batch form of the same measures, used to close the windows still open
-    when a bounded replay ends (the watermark never passes them)."""
-    hour = hour_start("login_time")
-    per_user = sessions.withColumn("change", F.lit(1)).groupBy(hour.alias("_h"), "user_id").agg(*_per_user_measures())
-    agg = per_user.groupBy("_h").agg(
-        F.sum("_sessions").alias("sessions"),
-        F.count("user_id").alias("users"),
-        F.sum("_min").alias("_min"),
-        F.sum("_n_min").alias("_n_min"),
-        F.sum("_done").alias("purchases"),
-        F.sum("_rev").alias("_rev"),
-    )
-    return agg.select(
-        F.col("_h").alias("window_start"),
-        F.timestamp_add("HOUR", F.lit(1), F.col("_h")).alias("window_end"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.col("users").cast("long").alias("users"),
-        mean_2dp("_min", "_n_min").alias("avg_minutes"),
-        F.col("purchases").cast("long").alias("purchases"),
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
-    )
+    def __init__(self, path: str):
+        self.parts, self.versions = f"{path}/parts", f"{path}/versions"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = hourly_parts(batch).withColumns({"login_day": F.to_date("window_start"), "batch_id": F.lit(batch_id)})
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("login_day", "batch_id").parquet(self.parts)
+        if any(d.startswith("login_day=") for d in list_dirs(spark, self.parts)):
+            stored = spark.read.schema(new.schema).parquet(self.parts).where(F.col("batch_id") <= batch_id)
+            touched = stored.where(F.col("batch_id") == batch_id).select("window_start", "login_day").distinct()
+            days = [r[0] for r in touched.select("login_day").distinct().collect()]
+            stored = stored.where(F.col("login_day").isin(days)).join(touched.select("window_start"), "window_start", "left_semi")
+        else:
+            stored = new
+        hourly_engagement(stored).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
 
 
-def with_open_windows(emitted: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Final windows written by the stream, plus those that it has not closed
-    yet or closed before some of their sessions arrived. These are computed from
-    the stored sessions, so that every session counts however late it comes."""
-    stored = sessions.groupBy(hour_start("login_time").alias("window_start")).agg(F.count(F.lit(1)).alias("sessions"))
-    complete = emitted.join(stored, on=["window_start", "sessions"], how="left_semi").select(*emitted.columns)
-    done = complete.select(F.col("window_start").alias("_done"))
-    late = sessions.join(done, hour_start("login_time") == F.col("_done"), "left_anti")
-    return complete.unionByName(hourly_engagement(late))
+def write_hours(sessions: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Start the query that publishes hourly engagement under ``path``."""
+    return _start(sessions.writeStream.foreachBatch(HourWriter(path)), checkpoint, available_now)
+
+
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every hour that still has sessions."""
+    return read_changelog(spark, f"{path}/versions", ["window_start"]).where("sessions > 0")
 
 
 # ---------------------------------------------------------------------------
@@ -143,13 +129,13 @@ def product_revenue_stream(sessions: DataFrame) -> DataFrame:
     agg = sessions.groupBy("product_name").agg(
         _number(F.lit(True)).alias("total_views"),
         _number(_completed()).alias("completed_purchases"),
-        _total(_rev_h()).alias("_rev"),
+        total(_signed(_revenue())).alias("_rev"),
     )
     return agg.select(
         "product_name",
         "total_views",
         "completed_purchases",
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("total_revenue"),
+        total_2dp("_rev").alias("total_revenue"),
         pct_2dp("completed_purchases", "total_views").alias("conversion_rate"),
     )
 
@@ -161,7 +147,7 @@ def user_sessions_stream(sessions: DataFrame) -> DataFrame:
         _number(F.col("session_duration_minutes") > 5).alias("engaged"),
         _number(F.col("purchase_status") == "pending").alias("cart_additions"),
         _number(_completed()).alias("purchases"),
-        _total(_rev_h()).alias("_rev"),
+        total(_signed(_revenue())).alias("_rev"),
         F.max("login_time").alias("last_login"),
     )
     return agg.select(
@@ -170,24 +156,28 @@ def user_sessions_stream(sessions: DataFrame) -> DataFrame:
         "engaged",
         "cart_additions",
         "purchases",
-        round_2dp(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+        total_2dp("_rev").alias("revenue"),
         "last_login",
     )
 
 
-def daily_active_users_stream(sessions: DataFrame, lateness: str = LOGIN_LATENESS, rsd: float = 0.01) -> DataFrame:
-    """Per login day: exact sessions and HyperLogLog++ distinct users. The
-    watermark lets the state of days older than the lateness be dropped."""
-    events = sessions.withColumn("_event", as_instant(F.col("login_time"))).withWatermark("_event", lateness)
-    agg = events.groupBy(F.window("_event", "1 day").alias("window")).agg(
+def daily_active_users_stream(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per login day: exact sessions and HyperLogLog++ distinct users. Every
+    session counts, however late it comes: the state is one sketch per day, so
+    no day has to be dropped."""
+    return sessions.groupBy(F.to_date("login_time").alias("login_day")).agg(
         _number(F.lit(True)).alias("sessions"),
         F.approx_count_distinct("user_id", rsd).alias("approx_users"),
     )
-    return agg.select(
-        F.to_date(as_wall_clock(F.col("window.start"))).alias("login_day"),
-        "sessions",
-        "approx_users",
-    )
+
+
+# Keeps the state of running totals on local disk, so that all users ever seen need not fit in memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def _start(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def write_changelog(result: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -196,9 +186,14 @@ def write_changelog(result: DataFrame, path: str, checkpoint: str, available_now
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A query keeps the state store that is set when it starts.
+    conf, (key, provider) = result.sparkSession.conf, STATE_STORE
+    before = conf.get(key, None)
+    conf.set(key, provider)
+    try:
+        return _start(result.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
 
 
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -208,9 +203,3 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     best = F.max(F.struct(F.col("_batch"), *[F.col(c) for c in cols])).alias("_v")
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
-
-def write_final_windows(result: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Start an append-mode query writing final windows to Parquet."""
-    writer = result.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)

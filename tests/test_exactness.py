@@ -1,22 +1,27 @@
 """Amounts that are summed exactly, long identity chains, late sessions."""
 
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
-from sessionkit.functions.measures import hundredths, mean_2dp, round_2dp
+from sessionkit.functions.measures import total, total_2dp, total_mean_2dp, total_of, total_value
 from sessionkit.operators import features, identity, model
-from sessionkit.streaming import aggregates, feed
+from sessionkit.streaming import feed
+
+
+def test_amounts_of_any_size_are_rounded_once(spark):
+    rows = [(1, 10.004)] * 5 + [(2, 1e30), (2, 1.0), (3, float("nan")), (3, 2.5), (4, 0.00499999), (4, 0.00000001), (5, None), (6, -0.125), (6, -0.125)]
+    agg = spark.createDataFrame(rows, "k int, price double").groupBy("k").agg(total("price").alias("s"), F.count("price").alias("n"))
+    both = agg.groupBy("k").agg(total_of("s").alias("s"), F.sum("n").alias("n"))
+    for df in (agg, both):
+        got = {r[0]: tuple(r[1:]) for r in df.select("k", total_2dp("s"), total_mean_2dp("s", "n"), total_value("s")).collect()}
+        assert got == {
+            1: (50.02, 10.0, 50.02), 2: (1e30, 5e29, 1e30), 3: (2.5, 1.25, 2.5), 4: (0.01, 0.0, 0.005), 5: (None, None, None), 6: (-0.25, -0.13, -0.25),
+        }
 
 
-def test_amounts_are_rounded_once_and_large_ones_do_not_fail(spark):
-    df = spark.createDataFrame([(1, 10.004)] * 5 + [(2, 1e20), (2, 1.0), (3, float("nan")), (3, 2.5)], "k int, price double")
-    agg = df.groupBy("k").agg(F.sum(hundredths("price")).alias("s"), F.count("price").alias("n"))
-    got = {r.k: (r.total, r.mean) for r in agg.select("k", round_2dp("s").alias("total"), mean_2dp("s", "n").alias("mean")).collect()}
-    assert got[1] == (50.02, 10.0)
-    assert got[2] == (pytest.approx(1e20), pytest.approx(5e19))
-    assert got[3][0] == 2.5
+def test_lifetime_value_of_long_prices(spark):
+    df = spark.createDataFrame([("a", 1e30), ("a", 1.0), ("b", 0.12345678), ("b", 1.0), (None, 3.0)], "user_id string, price double")
+    got = {(r.user_id, r.customer_lifetime_value) for r in features.add_lifetime_value(df).collect()}
+    assert got == {("a", 1e30), ("b", 1.12345678), (None, 0.0)}
 
 
 def test_identities_of_a_chain_of_300_users(spark):
@@ -26,18 +31,6 @@ def test_identities_of_a_chain_of_300_users(spark):
     assert {(r.identity_id, r.identity_users) for r in got} == {("u000", 300), ("z", 1)}
 
 
-def test_late_sessions_replace_a_closed_hour(spark):
-    at = lambda d, h: dt.datetime(2024, 1, d, h, 30)
-    columns = "user_id string, login_time timestamp_ntz, session_duration_minutes double, purchase_status string, price double"
-    early = spark.createDataFrame([("a", at(1, 1), 5.0, "completed", 10.0), ("a", at(2, 1), 6.0, "failed", 10.0)], columns)
-    late = spark.createDataFrame([("b", at(1, 1), 7.0, "completed", 1.5)], columns)
-    closed = aggregates.hourly_engagement(early)
-    whole = aggregates.hourly_engagement(early.union(late))
-    got = aggregates.with_open_windows(closed, early.union(late))
-    assert got.columns == closed.columns
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
-
-
 def test_payload_must_be_one_complete_object(spark):
     texts = ['{"a": 1}', ' {"a": "}"} ', '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "payload string")

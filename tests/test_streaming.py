@@ -28,12 +28,67 @@ def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
     assert ingest.read_sessions(spark, again).count() == n
 
 
-def test_hourly_stream_emits_final_windows(spark, odd):
-    paths = jobs._ingested(spark, odd)
-    emitted = jobs._run_final_windows(spark, paths)
-    assert emitted.count() > 0
-    full = jobs.stream_hourly_engagement(spark, odd)
-    assert rows_of(full.join(emitted.select("window_start"), "window_start", "left_semi")) == rows_of(emitted)
+def write_feed(spark, folder, files):
+    """Feed files of made-up messages (offset, day received, fields that differ from
+    the defaults), to be read in the given order."""
+    import json
+    import os
+    import shutil
+
+    os.makedirs(folder, exist_ok=True)
+    for i, messages in enumerate(files, len(os.listdir(folder))):
+        rows = []
+        for offset, day, fields in messages:
+            body = {"user_id": "u", "login_time": "2024-12-01 10:00:00", "price": "5.00", "purchase_status": "completed",
+                    "product_name": "p", "is_active": 1, "session_duration_minutes": 30, **fields}
+            rows.append((offset, 0, f"2024-12-{day:02d} 12:00:00", json.dumps({"logout_time": body["login_time"], **body})))
+        df = spark.createDataFrame(rows, "feed_offset long, stream_partition int, received_at string, payload string")
+        part = f"{folder}-part{i}"
+        df.withColumn("received_at", df.received_at.cast("timestamp")).coalesce(1).write.parquet(part)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        shutil.copy(f"{part}/{name}", f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (1_700_000_000 + i * 60,) * 2)
+
+
+def test_late_sessions_correct_published_hours_and_days(spark, tmp_path):
+    """The first file holds a login far in the future, the second older ones."""
+    from sessionkit.streaming import aggregates
+
+    first = [(0, 2, {}), (1, 2, {"user_id": "v", "login_time": "2031-01-01 00:00:00", "price": "1" + "0" * 30})]
+    late = [(2, 9, {"user_id": "w", "price": "0.12345678"}), (3, 9, {"login_time": "2023-05-05 23:59:59", "session_duration_minutes": None})]
+
+    def results(out):
+        paths = ingest.run_ingest(spark, str(tmp_path / "feed"), out, max_files_per_trigger=1)
+        sessions = aggregates.read_sessions_stream(spark, paths)
+        aggregates.write_hours(sessions, f"{out}/hours", f"{out}/hours_checkpoint").awaitTermination()
+        days = jobs._run_changelog(spark, paths, "days", aggregates.daily_active_users_stream, ["login_day"])
+        hours = aggregates.read_hours(spark, f"{out}/hours")
+        return sorted([str(r.window_start), *r[2:]] for r in hours.collect()), sorted((str(r[0]), *r[1:]) for r in days.collect())
+
+    write_feed(spark, str(tmp_path / "feed"), [first])
+    hours, days = results(str(tmp_path / "out"))
+    assert hours == [["2024-12-01 10:00:00", 1, 1, 30.0, 1, 5.0], ["2031-01-01 00:00:00", 1, 1, 30.0, 1, 1e30]]
+    write_feed(spark, str(tmp_path / "feed"), [late])
+    hours, days = results(str(tmp_path / "out"))
+    assert hours == [
+        ["2023-05-05 23:00:00", 1, 1, None, 1, 5.0], ["2024-12-01 10:00:00", 2, 2, 30.0, 2, 5.12], ["2031-01-01 00:00:00", 1, 1, 30.0, 1, 1e30],
+    ]
+    assert days == [("2023-05-05", 1, 1), ("2024-12-01", 2, 2), ("2031-01-01", 1, 1)]
+    versions = spark.read.parquet(str(tmp_path / "out/hours/versions"))
+    assert versions.where("window_start = '2024-12-01 10:00:00'").count() == 2
+    assert (hours, days) == results(str(tmp_path / "at once"))
+
+
+def test_a_replayed_batch_keeps_its_files(spark, tmp_path):
+    import os
+
+    from sessionkit.sources.files import write_once
+
+    path = str(tmp_path / "batch_id=0")
+    for rows in (3, 5):
+        write_once(spark.range(rows), path)
+        names = sorted(os.listdir(path))
+    assert spark.read.parquet(path).count() == 3 and names == sorted(os.listdir(path))
 
 
 def test_redeliveries_across_micro_batches(spark, odd, tmp_path):
