@@ -4,10 +4,11 @@ Features are per-user aggregates of their sessions only (counts, lengths,
 prices, status mix, product and platform variety, login times relative to the
 account's creation and to the newest login in the data); the account flag and
 deletion time are never used as inputs. The label is 1 when any of the
-user's sessions says the account is inactive. Users are split by a hash of
-their id, so the split is stable across runs and data growth. A logistic
-regression (Spark ML) is fitted on the training users and scores the
-held-out users; the fitted pipeline and the held-out AUC are stored.
+user's sessions says the account is inactive. Users form four groups by a hash
+of their id, so the groups are stable across runs and data growth. For each
+group a logistic regression (Spark ML) is fitted on the users of the other
+three, so that every user is scored by a model that has not seen them; the
+fitted pipelines and the AUC over all users are stored.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from sessionkit.sources.files import write_text
 
 # Device families that count as mobile.
 MOBILE_DEVICES = ("iPhone", "iPod", "iPad", "Generic Smartphone", "Generic Tablet")
-# Users whose id hashes (lower-case hex MD5) to one of these leading digits are held out.
-HOLDOUT_PREFIXES = ("0", "1", "2", "3")
+# Groups of users by the first digit of the lower-case hex MD5 of their id.
+GROUPS = ("0123", "4567", "89ab", "cdef")
 
 FEATURES = [
     "sessions",
@@ -137,8 +138,10 @@ def closure_evidence(n, created, last_seen, updated, newest, floor: float = -50.
     return F.when(x >= 1.0, F.lit(floor)).otherwise(F.greatest(log_factor, F.lit(floor)))
 
 
-def is_holdout(user_id) -> F.Column:
-    return F.substring(F.md5(user_id), 1, 1).isin(*HOLDOUT_PREFIXES)
+def user_group(user_id) -> F.Column:
+    """Position of a user's group in :data:`GROUPS`."""
+    digit = F.conv(F.substring(F.md5(user_id), 1, 1), 16, 10).cast("int")
+    return F.floor(digit / 4).cast("int")
 
 
 # Features the model uses: the closure evidence carries most of the signal;
@@ -154,20 +157,30 @@ def churn_pipeline(features: list[str] = MODEL_FEATURES, reg: float = 0.01) -> P
     return Pipeline(stages=[assembler, scaler, model])
 
 
-def churn_risk(validated: DataFrame, model_path: str | None = None) -> tuple[DataFrame, float]:
-    """Fit on training users, score held-out users. Returns
-    ``(user_id, label, churn_score)`` for the held-out users and their AUC.
-    With ``model_path`` (a new folder), the fitted pipeline and the AUC are
-    stored there."""
-    feats = user_features(validated).filter(F.col("label").isNotNull())
-    train = feats.filter(~is_holdout(F.col("user_id")))
-    holdout = feats.filter(is_holdout(F.col("user_id")))
-    fitted: PipelineModel = churn_pipeline().fit(train)
-    scored = fitted.transform(holdout).select(
-        "user_id", "label", vector_to_array("probability")[1].alias("churn_score"), "rawPrediction"
-    )
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score").evaluate(scored)
-    if model_path:
-        fitted.write().save(f"{model_path}/model")
-        write_text(validated.sparkSession, f"{model_path}/holdout_metrics.json", json.dumps({"holdout_auc": auc}))
-    return scored.select("user_id", "label", "churn_score"), auc
+def churn_risk(validated: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:
+    """``(user_id, label, churn_score)`` of every user whose label is known, and
+    the AUC of the scores (None unless there are both labels).
+
+    ``model_path`` is a new folder for the features, the four fitted pipelines
+    (``group=0`` to ``group=3``) and the AUC. If the users that a group's model
+    learns from all have the same label, that label is the score."""
+    spark = validated.sparkSession
+    feats = user_features(validated).where("label is not null").withColumn("user_group", user_group(F.col("user_id")))
+    feats.select("user_id", "label", "user_group", *MODEL_FEATURES).write.parquet(f"{model_path}/features")
+    users = spark.read.parquet(f"{model_path}/features")
+    scored = None
+    for group in range(len(GROUPS)):
+        others, own = users.where(F.col("user_group") != group), users.where(F.col("user_group") == group)
+        labels = [r.label for r in others.select("label").distinct().collect()]
+        if len(labels) == 2:
+            fitted: PipelineModel = churn_pipeline().fit(others)
+            fitted.write().save(f"{model_path}/group={group}")
+            scores = fitted.transform(own).select("user_id", "label", vector_to_array("probability")[1].alias("churn_score"))
+        else:
+            scores = own.select("user_id", "label", F.lit(float(labels[0] if labels else 0)).alias("churn_score"))
+        scored = scores if scored is None else scored.unionByName(scores)
+    auc = None
+    if users.select("label").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score").evaluate(scored)
+    write_text(spark, f"{model_path}/holdout_metrics.json", json.dumps({"holdout_auc": auc}))
+    return scored, auc

@@ -10,6 +10,8 @@ Stored outputs go under the shared work folder (``sessionkit.config``).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from sessionkit.config import work_dir
 from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
-from sessionkit.sources.files import read_materialized, run_stamp
+from sessionkit.sources.files import read_materialized, run_stamp, write_once
 from sessionkit.sources.report_store import read_latest_report as read_stored_report
 from sessionkit.sources.schemas import ORDER_COLUMNS
 from sessionkit.sources.tables import read_activity_batches, read_activity_raw, read_api_feed, table_path
@@ -41,22 +43,37 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _model_table(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from the initial export, stored once for each version of
+    the export: any later job reads what the first one has written."""
+    versions = state.file_versions(spark, table_path(tables_dir, "activity_raw"))
+    key = hashlib.sha256(f"{STATE_VERSION} {versions}".encode()).hexdigest()[:16]
+    path, df = work_dir(spark, "activity_model", key, name), build()
+    write_once(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _stored_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated sessions with their place in the export."""
+    return _model_table(spark, tables_dir, "sessions", lambda: validated_sessions(spark, tables_dir, keep=tuple(ORDER_COLUMNS)))
+
+
 def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
     """Staged sessions and the user, product and platform dimensions.
 
     The raw export is parsed once. Sessions and dimensions are stored before
     they are joined: only a join of plain tables lets adaptive execution split
     the partition of an account with a large share of all sessions."""
-    sessions = _stored(validated_sessions(spark, tables_dir), "validated_sessions")
+    sessions = _stored_sessions(spark, tables_dir)
     staged = model.stage_activity(sessions)
-    users = _stored(model.dim_user(sessions), "dim_user")
-    return staged, users, _stored(model.dim_product(staged), "dim_product"), _stored(model.dim_platform(staged), "dim_platform")
+    builders = {"dim_user": (model.dim_user, sessions), "dim_product": (model.dim_product, staged), "dim_platform": (model.dim_platform, staged)}
+    return staged, *(_model_table(spark, tables_dir, name, partial(*builder)) for name, builder in builders.items())
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The user dimension and the wide table."""
     tables = stored_tables(spark, tables_dir)
-    return tables[1], model.wide_activity(*tables)
+    return tables[1], _model_table(spark, tables_dir, "wide_activity", partial(model.wide_activity, *tables))
 
 
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,9 +191,11 @@ def add_price_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.add_lifetime_value(_stored(_with_order(spark, tables_dir), "validated_sessions")).select(
-        *ORDER_COLUMNS, "user_id", "customer_lifetime_value"
-    )
+    def store(totals: DataFrame) -> DataFrame:
+        return _model_table(spark, tables_dir, "lifetime_totals", lambda: totals)
+
+    valued = features.add_lifetime_value(_stored_sessions(spark, tables_dir), store=store)
+    return valued.select(*ORDER_COLUMNS, "user_id", "customer_lifetime_value")
 
 
 # ---------------------------------------------------------------------------

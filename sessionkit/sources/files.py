@@ -263,7 +263,8 @@ def write_once(df: DataFrame, path: str) -> None:
         return
     attempt = f"{path.rsplit('/', 1)[0]}/_attempts/{run_stamp()}"
     df.write.parquet(attempt)
-    if not fs.rename(_fs(spark, attempt)[1], target):
+    # Another job may have been faster.
+    if not fs.exists(target) and not fs.rename(_fs(spark, attempt)[1], target):
         raise OSError(f"cannot move {attempt} to {path}")
 
 

@@ -65,17 +65,29 @@ def test_identities_match_union_find_on_odd_tables(spark, odd):
     assert got == want
 
 
-def test_churn_model_beats_chance_on_held_out_users(spark, sf001, tmp_path):
+def test_every_user_is_scored_by_a_model_that_has_not_seen_them(spark, sf001, tmp_path):
     v = jobs.validated_sessions(spark, sf001)
     scored, auc = churn.churn_risk(v, model_path=str(tmp_path / "model"))
-    assert auc >= 0.60
-    assert os.path.exists(tmp_path / "model" / "model")
     rows = scored.collect()
+    assert auc >= 0.60
     assert all(0.0 <= r.churn_score <= 1.0 for r in rows)
-    assert all(r.user_id is not None for r in rows)
-    held = {r.user_id for r in rows}
-    assert held == {r.user_id for r in churn.user_features(v).filter(F.col("label").isNotNull())
-                    .filter(churn.is_holdout(F.col("user_id"))).collect()}
+    known = v.where("user_id is not null and is_active in ('yes', 'no')").select("user_id").distinct().collect()
+    assert sorted(r.user_id for r in rows) == sorted(r.user_id for r in known)
+    # Group 2 again, by a model of all other users.
+    group = F.substring(F.md5("user_id"), 1, 1).isin("8", "9", "a", "b")
+    users = churn.user_features(v).where("label is not null")
+    fitted = churn.churn_pipeline().fit(users.where(~group))
+    again = {r.user_id: r.probability[1] for r in fitted.transform(users.where(group)).collect()}
+    scores = {r.user_id: r.churn_score for r in rows}
+    assert again and all(abs(scores[user] - score) < 1e-6 for user, score in again.items())
+    assert sorted(d for d in os.listdir(tmp_path / "model") if d.startswith("group=")) == [f"group={i}" for i in range(4)]
+
+
+def test_churn_scores_without_closed_accounts(spark, tmp_path):
+    v = cleaning.validate_sessions(raw_rows(spark, [{"user_id": f"u{i}"} for i in range(5)]))
+    for name, rows in (("open", v), ("none", v.limit(0))):
+        scored, auc = churn.churn_risk(rows, model_path=str(tmp_path / name))
+        assert auc is None and all(r.churn_score == 0.0 for r in scored.collect())
 
 
 def test_churn_features_never_read_the_flag_or_deletion(spark):
