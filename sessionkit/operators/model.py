@@ -78,12 +78,16 @@ def fact_activity(staged: DataFrame) -> DataFrame:
     return staged.select(*FACT_COLUMNS)
 
 
-def wide_activity(staged: DataFrame, users: DataFrame, products: DataFrame, platforms: DataFrame) -> DataFrame:
+def wide_activity(
+    staged: DataFrame, users: DataFrame, products: DataFrame, platforms: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Staged rows left-joined to the dimensions; user columns come from the
     user dimension (NULL for accounts never active), product columns from the
     product dimension and platform families from the platform dimension.
-    Rows equal in all 21 columns appear once."""
+    Rows equal in all 21 columns appear once. ``keep`` carries extra columns of
+    the staged rows behind them."""
     s = staged.select(
+        *keep,
         "session_id",
         "transact_id",
         "login_time",
@@ -110,7 +114,7 @@ def wide_activity(staged: DataFrame, users: DataFrame, products: DataFrame, plat
         .join(p, on="_product_key", how="left")
         .join(a, on="_agent_key", how="left")
     )
-    return joined.select(*WIDE_COLUMNS).distinct()
+    return joined.select(*WIDE_COLUMNS, *keep).distinct()
 
 
 def build_wide(validated: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from sessionkit.functions.parsing import normalize_status, parse_date, parse_pri
 from sessionkit.functions.text import strip_ws
 from sessionkit.functions.user_agent import browser_family, device_family, os_family
 from sessionkit.operators.cleaning import session_is_valid, status_is_valid
+from sessionkit.operators.order_statistics import quantiles
 
 
 def _count_if(cond: Column) -> Column:
@@ -88,19 +89,16 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] = ("price", "session_duration_minutes")) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
-    each column over its non-NULL values. Equal values are counted first, so
-    what meets in one task is one row per distinct value."""
+    each column over its non-NULL values. No task receives all distinct values."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
-    values = df.select(F.explode(pairs).alias("_p")).select("_p.*").groupBy("column_name", "v").agg(F.count("v").alias("n"))
-    centre = values.groupBy("column_name").agg(F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n")) / F.nullif(F.sum("n"), F.lit(0))).alias("mean"))
-    rest = values.join(centre, "column_name").groupBy("column_name", "count", "mean").agg(
-        F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("n")).alias("_squares"),
-        F.min("v").alias("min"), F.max("v").alias("max"), F.percentile("v", [0.25, 0.5, 0.75], F.col("n")).alias("_q"),
+    values = df.select(F.explode(pairs).alias("_p")).select("_p.*")
+    moments = values.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max")
     )
+    quartiles = quantiles(values, ["column_name"], "v", [0.25, 0.5, 0.75]).select("column_name", "quantiles")
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return rest.orderBy(order).select(
-        "column_name", "count", "mean", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("std"),
-        "min", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max",
+    return moments.join(quartiles, "column_name", "left").orderBy(order).select(
+        "column_name", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max"
     )
 
 

@@ -152,7 +152,7 @@ def business_report(wide: DataFrame, users: DataFrame, min_users: int = 5, k: in
     agg = per_user.groupBy("job_title").agg(
         F.count(F.lit(1)).alias("unique_users"),
         F.sum("_rows").alias("_rows"),
-        F.sum("_price").alias("_price"),
+        total_of("_price").alias("_price"),
         F.sum("_n_price").alias("_n_price"),
         F.sum("_done").alias("completed_purchases"),
         total_of("_rev").alias("_rev"),

@@ -14,9 +14,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionkit.config import work_dir
-from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports
+from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports, sequences, usage
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
 from sessionkit.sources.files import read_materialized, run_stamp, write_once
@@ -603,3 +604,48 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, wide = stored_model(spark, tables_dir)
     return reports.revenue_by_state(wide, users)
+
+
+# ---------------------------------------------------------------------------
+# Users over time, load and segments
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles over time from the initial export and all deliveries."""
+    columns = ["user_id", "login_time", *sequences.PROFILE_FIELDS]
+    deliveries = cleaning.validate_sessions(read_activity_batches(spark, tables_dir)).select(*columns)
+    return sequences.profile_history(_stored_sessions(spark, tables_dir).select(*columns).unionByName(deliveries))
+
+
+def session_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.session_cadence(_stored_sessions(spark, tables_dir))
+
+
+def cart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.cart_recovery(stored_tables(spark, tables_dir)[0])
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.peak_concurrency(_stored_sessions(spark, tables_dir))
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.user_segments(stored_tables(spark, tables_dir)[0])
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.products_bought_together(_stored_sessions(spark, tables_dir))
+
+
+def refresh_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current session table from the initial export, all deliveries and the feed."""
+    inputs = [state.file_versions(spark, table_path(tables_dir, name)) for name in ("activity_raw", "activity_batches", "api_feed")]
+    root = work_dir(spark, "refresh_all_sources", hashlib.sha256(f"{STATE_VERSION} {inputs}".encode()).hexdigest()[:16])
+    deliveries = cleaning.validate_sessions(read_activity_batches(spark, tables_dir), keep=("batch_no",))
+    received = ingest.read_sessions(spark, _ingested(spark, tables_dir)).drop("feed_offset")
+    sources = {
+        "export": _stored_sessions(spark, tables_dir).drop(*ORDER_COLUMNS).withColumn("delivery", F.lit(0)),
+        "delivery": deliveries.withColumnRenamed("batch_no", "delivery"),
+        "feed": received.withColumn("delivery", F.lit(0)),
+    }
+    return pipeline.refresh_all_sources(spark, sources, root, AS_OF)

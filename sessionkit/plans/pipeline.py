@@ -12,18 +12,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.operators import cleaning, features, model, quality, reports
+from sessionkit.operators import cleaning, features, incremental, model, quality, reports
 from sessionkit.sources.files import (
+    list_dirs,
     materialize,
     publish,
+    read_activity_csv,
     read_materialized,
     run_stamp,
     write_csv,
     write_json,
+    write_once,
     write_parquet,
     write_partitioned,
 )
@@ -83,6 +87,12 @@ def prepare_activity(spark: SparkSession, raw: DataFrame, layout: RunLayout, ord
     return cleaned
 
 
+def clean_csv_export(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
+    """The cleaning job over a folder of CSV export files. Files are taken in
+    the order of their paths, whatever the order in which they are read."""
+    return prepare_activity(spark, read_activity_csv(spark, csv_dir), RunLayout(root))
+
+
 # Column order of the enriched table: the identifying and feature columns
 # first, then the other cleaned columns.
 ENRICHED_LEAD = [
@@ -191,6 +201,41 @@ def run_report_set(
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+# Columns of the merged session table, in front of its other wide columns.
+CURRENT_LEAD = [
+    "session_id", "transact_id", "login_time", "logout_time", "price", "purchase_status", "source", "user_id", "first_name", "last_name",
+    "email", "product_name", "price_tier",
+]
+
+
+def refresh_all_sources(spark: SparkSession, sources: dict[str, DataFrame], root: str, as_of: dt.datetime | str) -> DataFrame:
+    """One current wide session table from several sources of validated
+    sessions, with the dimensions, data tests and live reports that go with it.
+
+    ``sources`` are in order of precedence, the last one first; each has the
+    column ``delivery``, its number within the source. Of the rows of one session
+    the latest source and delivery wins. Dimensions cover all rows. ``root`` stands
+    for one state of the sources: what is stored there already is not made
+    again, so a second run changes nothing, and a stopped one goes on."""
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_once(df, f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    parts = {name: stored(f"validated/{name}", rows) for name, rows in sources.items()}
+    every = reduce(DataFrame.unionByName, parts.values())
+    staged = model.stage_activity(every)
+    users, products = stored("dim_user", model.dim_user(every)), stored("dim_product", model.dim_product(staged))
+    platforms = stored("dim_platform", model.dim_platform(staged))
+    merged = incremental.merge_sources({name: model.stage_activity(rows, keep=("delivery",)) for name, rows in parts.items()})
+    current = stored("current_sessions", merged)
+    wide = stored("wide_activity", model.wide_activity(current, users, products, platforms, keep=("source",)))
+    stored("data_tests", quality.data_tests(users, wide))
+    if not list_dirs(spark, f"{root}/reports"):
+        run_report_set(spark, wide, users, f"{root}/reports", as_of)
+    return wide.select(*CURRENT_LEAD, *[c for c in WIDE_COLUMNS if c not in CURRENT_LEAD])
+
+
 def partitioned_wide_export(spark: SparkSession, wide: DataFrame, path: str) -> DataFrame:
     """Store the wide table by login day (rows of a day ordered by user and
     product) and read it back with ``login_day``."""

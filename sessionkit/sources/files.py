@@ -42,8 +42,9 @@ CSV_OPTIONS = {
 
 
 def read_activity_csv(spark: SparkSession, path: str, schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
-    """Read a headed activity CSV export with every field as text. Quoted
-    fields may span lines (addresses do); ``NA`` stays text. ``source_file`` and
+    """Read a folder of headed activity CSV files with every field as text.
+    Quoted fields may span lines (addresses do). An empty field is NULL, quoted
+    or not; all other text stays, such as ``NA`` or a space. ``source_file`` and
     ``record_no``, which grows within a file, give the input order."""
     rows = (
         spark.read.schema(schema)
@@ -52,10 +53,12 @@ def read_activity_csv(spark: SparkSession, path: str, schema: StructType = RAW_T
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return rows.select(F.col("_metadata.file_path").alias("source_file"), (F.monotonically_increasing_id() + 1).alias("record_no"), *schema.fieldNames())
+    fields = [F.nullif(F.col(c), F.lit("")).alias(c) for c in schema.fieldNames()]
+    return rows.select(F.col("_metadata.file_path").alias("source_file"), (F.monotonically_increasing_id() + 1).alias("record_no"), *fields)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
