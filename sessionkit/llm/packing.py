@@ -2,10 +2,12 @@
 
 Documents go into sequences longest first, each into the fullest open
 sequence that still holds it (best-fit decreasing). If none does, a new
-sequence of the permitted length with the least cost per token is opened.
-Which lengths may be opened is decided by packing with every choice of them
-and keeping the cheapest result. At the end each sequence shrinks to the
-shortest permitted length that holds its contents.
+sequence is opened, of the length that costs least for each token of the pieces
+that are left to go into it. Which lengths may be opened at all is decided by
+packing with every choice of them and keeping the cheapest result: three pieces
+of 1,100, 900 and 900 tokens take 4,096 if only that length is opened, but 3,072
+as one sequence of 2,048 and one of 1,024. At the end each sequence shrinks to
+the shortest permitted length that holds its contents.
 
 The packing depends only on how many pieces of each length exist. These counts
 are the one thing the driver sees: at most as many numbers as the longest
@@ -68,8 +70,9 @@ def plan_sequences(counts: dict[int, int], lengths: list[int], opened: list[int]
         while left:
             at = bisect_left(gaps, length)
             if at == len(gaps):
-                size = min((n for n in opened if n >= length), key=lambda n: (costs[n] / n, -n))
-                count = -(-left // (size // length))
+                # A sequence is worth what the pieces at hand will fill of it.
+                size = min((n for n in opened if n >= length), key=lambda n: (costs[n] / min(n // length, left), -n))
+                count = max(1, left // (size // length))
                 put(size, Run(n_sequences, count, 0))
                 n_sequences += count
                 continue

@@ -83,9 +83,37 @@ def test_plan_equals_packing_piece_by_piece():
         assert placed == Counter(lengths) and sorted(filled.values()) == one_by_one(lengths, 64)
 
 
+def contents(plan, counts):
+    """Tokens in every sequence of a plan, by looking up each single piece."""
+    filled = Counter()
+    for length, n in counts.items():
+        steps = sorted(s for s in plan.steps.tolist() if s[0] == length)
+        for number in range(n):
+            _, rank, first, each, _ = max(s for s in steps if s[1] <= number)
+            filled[first + (number - rank) // each] += length
+    return filled
+
+
+def test_several_lengths_cost_what_their_contents_need():
+    rng, lengths = random.Random(6), [8, 24, 64]
+    costs = {n: float(n) for n in lengths}
+    for _ in range(40):
+        counts = Counter(rng.randint(1, 64) for _ in range(rng.randint(1, 60)))
+        plans = [plan_sequences(counts, lengths, opened, costs) for opened in ([64], [8, 64], [24, 64], [8, 24, 64])]
+        for plan in plans:
+            filled = contents(plan, counts)
+            assert sum(filled.values()) == sum(n * c for n, c in counts.items()) and max(filled.values()) <= 64
+            assert plan.cost == sum(min(n for n in lengths if n >= used) for used in filled.values())
+        assert best_plan(counts, lengths, costs).cost == min(plan.cost for plan in plans)
+
+
 def test_shorter_sequences_are_opened_where_they_cost_less():
-    costs = {16: 16.0, 64: 64.0}
-    assert best_plan({10: 7}, [16, 64], costs).cost <= plan_sequences({10: 7}, [16, 64], [64], costs).cost
+    lengths = [1024, 2048, 4096]
+    costs = {n: float(n) for n in lengths}
+    pieces = {1100: 1, 900: 2}
+    assert plan_sequences(pieces, lengths, [4096], costs).cost == 4096
+    best = best_plan(pieces, lengths, costs)
+    assert best.cost == 3072 and sorted(best.runs[:, 1].tolist()) == [1024, 2048]
 
 
 def test_pieces_cover_documents_and_do_not_overlap(frame, odd_rows):
