@@ -3,9 +3,8 @@
 A paragraph is a line of text, and its features are its pairs of neighbouring
 words. A notice may also be wrapped over several lines, up to the next blank one. A sparse logistic regression tells the licence families below from each
 other and from ordinary text, the class ``unknown``. Its training rows are the
-templates, alone and inside ordinary sentences, and paragraphs of the corpus,
-weighted so that a licence notice is as rare as it usually is. A prediction
-only counts if the paragraph also shares most of its words with a template of
+templates, alone and inside ordinary sentences, and paragraphs of the corpus.
+Held-out paragraphs calibrate how likely ``unknown`` is. A prediction only counts if the paragraph also shares most of its words with a template of
 that family.
 
 Few word pairs keep a weight. A paragraph without any of them is certain to be
@@ -20,6 +19,7 @@ from collections.abc import Iterable
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,11 @@ TEMPLATES = {
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "either version 3 of the GNU General Public License, or any later version",
@@ -56,6 +61,10 @@ TEMPLATES = {
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.1": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
     "AGPL-3.0": [
         "This program is licensed under the GNU Affero General Public License, version 3.",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -66,6 +75,11 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
+#: Both BSD licences begin alike. The one with two clauses has this condition ...
+BSD_CLAUSE_2 = "redistributions in binary form must reproduce"
+#: ... and the one with three has this one as well.
+BSD_CLAUSE_3 = "neither the name of"
+SPDX_TAG = "SPDX-License-Identifier:"
 
 
 def plain(text: Column) -> Column:
@@ -87,6 +101,30 @@ def any_pair(pairs: Iterable[str]) -> str:
     return r"(?<![^ ])(?:" + "|".join(f"{letter}(?:{'|'.join(pair[1:] for pair in group)})" for letter, group in groups) + r")(?![^ ])"
 
 
+def notice_chance(model: Model, pairs: Iterable[str], shift: float = 0.0) -> float:
+    """Probability that a paragraph with these word pairs is a notice, if the
+    score of ``unknown`` is lowered by ``shift``."""
+    scores = np.array(model.intercepts) + sum((np.array(model.weights[p]) for p in pairs), np.zeros(len(model.families)))
+    return float(1 / (1 + np.exp(np.clip(scores[0] - shift - np.logaddexp.reduce(scores[1:]), -700, 700))))
+
+
+def calibrated(model: Model, held_out: DataFrame) -> Model:
+    """The model with a score of ``unknown`` that makes the mean probability of
+    notices in held-out paragraphs equal to their real share. ``held_out`` has
+    the ``pairs`` of each paragraph and ``notice``, whether it repeats a template."""
+    known = F.array_intersect("pairs", F.array(*map(F.lit, model.weights)))
+    groups = held_out.groupBy(F.sort_array(known).alias("known")).agg(F.count("*").alias("n"), F.count_if("notice").alias("notices")).collect()
+    n, notices = sum(g.n for g in groups), sum(g.notices for g in groups)
+    if not n:
+        return model
+    share, low, high = (notices + 0.5) / (n + 1), -30.0, 30.0
+    for _ in range(40):
+        shift = (low + high) / 2
+        mean = sum(g.n * notice_chance(model, g.known, shift) for g in groups) / n
+        low, high = (low, shift) if mean > share else (shift, high)
+    return model._replace(intercepts=[model.intercepts[0] - shift, *model.intercepts[1:]])
+
+
 class Model(NamedTuple):
     families: list[str]
     intercepts: list[float]
@@ -94,9 +132,10 @@ class Model(NamedTuple):
 
 
 def learn_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rows: int = 1_000, notice_share: float = 0.01) -> Model:
-    """The classifier, learned from the templates and from the paragraphs of
-    about ``rows`` documents. ``notice_share`` is the usual share of licence
-    notices among paragraphs."""
+    """The classifier, learned from the templates and from three quarters of the
+    paragraphs of about ``rows`` documents. ``notice_share`` is the share of notices
+    among paragraphs that it starts from; the other quarter then calibrates how
+    likely ``unknown`` is."""
     spark = docs.sparkSession
     families = [UNKNOWN, *TEMPLATES]
     around = ["{}", "this file is part of the project {}", "{} see the licence file for details", "copyright the authors {} all rights reserved"]
@@ -105,7 +144,8 @@ def learn_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lines = sample_of(docs, doc_id, rows).select(F.explode(F.split(plain(whole_text(text)), r"\n")).alias("line"))
     # Corpus paragraphs that repeat a template are no examples of ordinary text.
     signs = "|".join(re.sub(r"[\W_]+", " ", t.lower()).strip() for ts in TEMPLATES.values() for t in ts)
-    usual = lines.where((F.trim("line") != "") & ~F.col("line").rlike(signs)).select(F.lit(0.0).alias("label"), word_pairs(F.col("line")).alias("pairs"))
+    paragraphs = lines.where(F.trim("line") != "").select("line", F.col("line").rlike(signs).alias("notice"), (F.pmod(F.xxhash64("line"), F.lit(4)) == 0).alias("held_out"))
+    usual = paragraphs.where("not notice and not held_out").select(F.lit(0.0).alias("label"), word_pairs(F.col("line")).alias("pairs"))
     bare = spark.createDataFrame([(0.0, s.format("")) for s in around], "label double, text string").select("label", word_pairs(plain(F.col("text"))).alias("pairs"))
     every = known.union(usual).union(bare).persist()
     n_usual = every.where("label = 0").count()
@@ -116,7 +156,17 @@ def learn_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     every.unpersist()
     table = fitted.coefficientMatrix.toArray().T
     weights = {pair: [round(float(w), 6) for w in row] for pair, row in zip(vectors.vocabulary, table) if abs(row).max() > 1e-3}
-    return Model(families, [float(b) for b in fitted.interceptVector], weights)
+    model = Model(families, [float(b) for b in fitted.interceptVector], weights)
+    return calibrated(model, paragraphs.where("held_out").select("notice", word_pairs(F.col("line")).alias("pairs")))
+
+
+def tagged_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Lines that name their licence by an SPDX identifier: no matter of
+    likeness. Identifiers without templates here count as ``unknown``."""
+    lines = docs.where(F.col(text).contains(SPDX_TAG)).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    name = F.regexp_replace(F.regexp_extract("line", SPDX_TAG + r"\s*([\w.+-]+)", 1), r"(-only|-or-later|\+)$", "")
+    family = F.when(name.isin(*TEMPLATES), name).otherwise(UNKNOWN)
+    return lines.where(F.col("line").contains(SPDX_TAG)).select("doc_id", "paragraph", family.alias("family"), F.lit(1.0).alias("probability"), F.lit(1.0).alias("likeness"))
 
 
 def lines_in_context(text: Column) -> Column:
@@ -170,7 +220,9 @@ def scan_licenses(
     the paragraph has).
 
     A notice wrapped over several lines is reported at its first line; its other
-    lines may have rows of their own as ``unknown``.
+    lines may have rows of their own as ``unknown``. The common beginning of the
+    BSD licences is taken for the one whose clauses the document has. A line with
+    an SPDX identifier is what it says.
     ``family`` is ``unknown`` if the classifier says so or no template of the
     predicted family comes up to ``least_likeness``. NULL and empty texts and
     empty tables give no rows; repeated rows are reported each time.
@@ -178,8 +230,11 @@ def scan_licenses(
     spark = docs.sparkSession
     parts = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
     templates = parts.select("family", word_pairs(plain(F.col("text"))).alias("pairs")).collect()
-    texts = docs.select(F.col(doc_id).alias("doc_id"), plain(whole_text(text)).alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "line"))
+    flat = F.regexp_replace("text", r"[ \n]+", " ")
+    two_clauses = F.col("text").contains("redistribution") & flat.contains(BSD_CLAUSE_2) & ~flat.contains(BSD_CLAUSE_3)
+    texts = docs.select(F.col(doc_id).alias("id"), plain(whole_text(text)).alias("text")).select(F.struct("id", two_clauses.alias("two_clauses")).alias("doc_id"), "text")
+    plain_tag = "spdx license identifier"
+    lines = texts.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "line")).where(~F.col("line").contains(plain_tag))
     on_one_line = lines.where(F.col("line").rlike(any_pair(model.weights))).select("doc_id", "paragraph", word_pairs(F.col("line")).alias("pairs"))
     found = on_one_line.union(wrapped_notices(texts, [t.pairs for t in templates], least_likeness))
 
@@ -202,6 +257,10 @@ def scan_licenses(
     likeness = F.greatest(F.lit(0.0), F.lit(0.0), *[
         F.when(F.col("predicted") == t.family, F.size(F.array_intersect("pairs", F.array(*map(F.lit, t.pairs)))) / len(t.pairs)) for t in templates
     ])
-    return predicted.where(not_notice <= 1 - least_notice).withColumn("likeness", likeness).select(
-        "doc_id", "paragraph", F.when(F.col("likeness") >= least_likeness, F.col("predicted")).otherwise(UNKNOWN).alias("family"), "probability", "likeness"
+    family = F.when(F.col("likeness") < least_likeness, UNKNOWN).when(
+        (F.col("predicted") == "BSD-3-Clause") & F.col("doc_id.two_clauses"), "BSD-2-Clause"
+    ).otherwise(F.col("predicted"))
+    confirmed = predicted.where(not_notice <= 1 - least_notice).withColumn("likeness", likeness).select(
+        F.col("doc_id.id").alias("doc_id"), "paragraph", family.alias("family"), "probability", "likeness"
     )
+    return confirmed.union(tagged_lines(docs, doc_id, text))

@@ -97,6 +97,39 @@ Licensed under CC BY 4.0."""
     ]
 
 
+def test_licence_versions_and_identifiers(frame, odd_rows):
+    """The usual wordings, shortened where the rest does not matter."""
+    lesser = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must
+   reproduce the above copyright notice."""
+    third = "\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse products."
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = {
+        600: (lesser.format("2.1"), "LGPL-2.1"), 601: (lesser.format("3"), "LGPL-3.0"), 602: (bsd, "BSD-2-Clause"), 603: (bsd + third, "BSD-3-Clause"),
+        604: (isc, "ISC"), 605: ("// SPDX-License-Identifier: MIT", "MIT"), 606: ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        607: ("SPDX-License-Identifier: Zlib", "unknown"),
+    }
+    docs = frame(odd_rows + [(i, text, "a") for i, (text, _) in texts.items()])
+    found = licenses.scan_licenses(docs, licenses.learn_licenses(docs)).where("doc_id >= 600 and paragraph = 0").collect()
+    assert {r.doc_id: r.family for r in found} == {i: family for i, (_, family) in texts.items()}
+
+
+def test_unknown_is_calibrated_on_held_out_paragraphs(spark):
+    """A model that calls every second such paragraph a notice, of which one in ten is."""
+    model = licenses.Model(["unknown", "MIT"], [5.0, 0.0], {"mit license": [-5.0, 0.0]})
+    held_out = spark.createDataFrame([(["mit license", "a b"], i % 10 == 0) for i in range(1000)], "pairs array<string>, notice boolean")
+    assert licenses.notice_chance(model, ["mit license"]) == pytest.approx(0.5)
+    assert licenses.notice_chance(licenses.calibrated(model, held_out), ["mit license"]) == pytest.approx(0.1, abs=0.001)
+    assert licenses.calibrated(model, held_out.limit(0)) == model
+
+
 def tokens(text):
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     return [w for w in lower.translate({c: " " for c in range(9, 14)}).split(" ") if w] + ["\n"]
