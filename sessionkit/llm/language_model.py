@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -80,9 +80,10 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Model(NamedTuple):
-    """Where the arrays are, and the totals that the probabilities need."""
+    """Where the arrays are, which shards each table has, and the totals that the probabilities need."""
 
     folder: str
+    files: dict[str, frozenset[int]]
     shards: int
     tokens: int
     types: int
@@ -102,22 +103,22 @@ def _save(folder: str, name: str, shard: int, keys: np.ndarray, values: np.ndarr
         os.replace(draft, path)
 
 
-@cache
-def _mapped(folder: str, name: str, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
+# Arrays hold their files open, so a worker keeps only this many shards of tables mapped.
+@lru_cache(maxsize=64)
+def _mapped(folder: str, name: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
     path = f"{folder}/{name}-{shard}"
-    if not os.path.exists(f"{path}-keys.npy"):
-        return None
     return np.load(f"{path}-keys.npy", mmap_mode="r"), np.load(f"{path}-values.npy", mmap_mode="r")
 
 
 def _look_up(model: Model, name: str, shards: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
-    """The values stored for the keys, zero where there are none."""
+    """The values stored for the keys, zero where there are none. A worker that
+    cannot see a file of the model fails."""
     out = np.zeros((len(keys), width), np.int64)
     order = np.lexsort((keys, shards))
     cuts = np.flatnonzero(np.diff(shards[order])) + 1
     for places in np.split(order, cuts):
-        table = _mapped(model.folder, name, int(shards[places[0]])) if len(places) else None
-        if table and len(table[0]):
+        if len(places) and int(shards[places[0]]) in model.files[name]:
+            table = _mapped(model.folder, name, int(shards[places[0]]))
             at = np.minimum(np.searchsorted(table[0], keys[places]), len(table[0]) - 1)
             hit = table[0][at] == keys[places]
             out[places[hit]] = table[1][at[hit]].reshape(-1, width)
@@ -157,7 +158,9 @@ def train(docs: DataFrame, text: str = "text", docs_per_shard: int = 4_000) -> M
                 parts.setdefault(group, []).append((rows["key"].to_numpy().view(np.uint64), rows["count"].to_numpy()))
         for (shard, is_pair), arrays in parts.items():
             keys, counts = _summed(*(np.concatenate(a) for a in zip(*arrays)))
-            _save(folder, "pairs" if is_pair else "words", shard, keys, counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64))
+            table = "pairs" if is_pair else "words"
+            _save(folder, table, shard, keys, counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64))
+            yield pd.DataFrame({"what": [f"file {table}"], "key": shard, "n": 1})
             if not is_pair:
                 yield pd.DataFrame({"what": ["types", "tokens"], "key": 0, "n": [len(keys), counts.sum()]})
                 continue
@@ -179,15 +182,17 @@ def train(docs: DataFrame, text: str = "text", docs_per_shard: int = 4_000) -> M
             yield pd.DataFrame({"shard": [shard]})
 
     follows = totals.where("what = 'follows'").select((F.col("key") % shards).alias("shard"), "key", "n")
-    follows.repartition(shards, "shard").mapInPandas(write_follows, "shard long").count()
+    files = {"follows": frozenset(r.shard for r in follows.repartition(shards, "shard").mapInPandas(write_follows, "shard long").collect())}
     of = {(r.what, r.key): r.n for r in totals.where("what <> 'follows'").collect()}
+    for table, what in (("words", "words"), ("pairs", "pairs"), ("contexts", "pairs")):
+        files[table] = frozenset(key for name, key in of if name == f"file {what}")
     n_follows = {r.n: r.words for r in totals.where("what = 'follows' and n <= 4").groupBy("n").agg(F.count("*").alias("words")).collect()}
     known = totals.where("what = 'follows'").agg(F.count("*")).first()[0]
     words = _discounts([n_follows.get(i, 0) for i in range(1, 5)])
     removed = sum(words[i] * n_follows.get(i, 0) for i in (1, 2)) + words[3] * (known - n_follows.get(1, 0) - n_follows.get(2, 0))
     pair_types = of.get(("pairs", 0), 0)
     return Model(
-        folder, shards, of.get(("tokens", 0), 0), of.get(("types", 0), 0), pair_types,
+        folder, files, shards, of.get(("tokens", 0), 0), of.get(("types", 0), 0), pair_types,
         _discounts([of.get(("pairs", i), 0) for i in range(1, 5)]), words, removed / pair_types if pair_types else 1.0,
     )
 

@@ -155,6 +155,52 @@ def test_language_model_counts_exactly_and_sums_to_one(frame, odd_rows):
         assert (10 ** language_model.token_scores(model, pairs)[1][1::2]).sum() == pytest.approx(1)
 
 
+def kneser_ney(training, text):
+    """log10 probability of a text by interpolated modified Kneser-Ney over word pairs."""
+    pairs = Counter(pair for t in training for pair in zip(["\n", *tokens(t)], tokens(t)))
+    words = {w for _, w in pairs}
+    follows = Counter(w for _, w in pairs)
+
+    def discounts(counts):
+        n = [max(1, sum(c == i for c in counts.values())) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3)]
+
+    upper, lower = discounts(pairs), discounts(follows)
+    spare = sum(lower[min(n, 3)] for n in follows.values()) / len(pairs)
+    after = {}
+    for (context, _), n in pairs.items():
+        after.setdefault(context, []).append(n)
+    total = 0.0
+    for context, word in zip(["\n", *tokens(text)], tokens(text)):
+        p = (follows[word] - lower[min(follows[word], 3)]) / len(pairs) + spare / (len(words) + 1)
+        if context in after:
+            n, counts = pairs[context, word], after[context]
+            p = (n - upper[min(n, 3)] + sum(upper[min(c, 3)] for c in counts) * p) / sum(counts)
+        total += math.log10(p)
+    return total
+
+
+def test_language_model_equals_kneser_ney_in_many_shards(frame):
+    import os
+
+    from sessionkit.llm.language_model import token_hashes, token_scores
+
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{min(int(x), 60)}" for x in rng.exponential(12, rng.integers(0, 40))) for _ in range(120)] + [None, "never seen before"]
+    docs = frame([(i, t, "s") for i, t in enumerate(texts)])
+    model = language_model.train(docs.where("doc_id < 100"), docs_per_shard=1)
+    assert model.shards == 101
+    got = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
+    assert all(got[i] == pytest.approx(kneser_ney(texts[:100], t)) for i, t in enumerate(texts))
+    before = len(os.listdir("/proc/self/fd"))
+    every = np.concatenate([token_hashes(t or "") for t in texts])
+    token_scores(model, every)
+    assert len(os.listdir("/proc/self/fd")) < before + 200
+    with pytest.raises(FileNotFoundError):
+        token_scores(model._replace(folder="/not mounted"), every)
+
+
 def test_language_model_without_text(frame):
     model = language_model.train(frame([]))
     row = language_model.score(frame([(1, "a b", "s")]), model).first()
