@@ -84,7 +84,8 @@ def learn_toxic_words(
     n_known, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n_toxic:
         return {}, -10.0
-    prior = min(0.5, n_toxic / n_known)
+    # One more clean label keeps the share below 1 if all labels are toxic.
+    prior = n_toxic / (n_known + 1)
 
     rows = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
     # Only the sampled ids are broadcast, so that no text has to be shuffled.
