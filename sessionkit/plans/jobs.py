@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.config import work_dir
-from sessionkit.operators import churn, cleaning, features, identity, incremental, model, quality, reports, sequences, usage
+from sessionkit.operators import churn, cleaning, deliveries, features, identity, incremental, model, quality, reports, sequences, survival, usage
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
 from sessionkit.sources.files import read_materialized, run_stamp, write_once
@@ -435,6 +435,14 @@ def batch_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.status_changes(*_keyed_inputs(spark, tables_dir))
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.revenue_restatements(*_keyed_inputs(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.delivery_drift(read_activity_raw(spark, tables_dir), read_activity_batches(spark, tables_dir))
+
+
 def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _state_dir(spark, "refresh_dim_user", tables_dir)
     initial = cleaning.validate_sessions(read_activity_raw(spark, tables_dir))
@@ -601,6 +609,10 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_retention(validated_sessions(spark, tables_dir))
 
 
+def account_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.account_survival(validated_sessions(spark, tables_dir), AS_OF)
+
+
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, wide = stored_model(spark, tables_dir)
     return reports.revenue_by_state(wide, users)

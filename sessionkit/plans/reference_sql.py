@@ -863,6 +863,86 @@ GROUP BY 1, 2"""
 )
 
 
+ACCOUNT_SURVIVAL_SQL = _with(
+    """, accounts AS (
+  SELECT min(account_created) AS start, bool_or(is_active = 'no') AS closed, max(account_deleted) FILTER (WHERE is_active = 'no') AS deleted
+  FROM validated GROUP BY user_id HAVING count(is_active) > 0),
+ends AS (
+  SELECT start, closed AND NOT coalesce(deleted > TIMESTAMP '2025-01-01', false) AS closed, deleted FROM accounts),
+lasted AS (
+  SELECT CAST(date_trunc('month', start) AS DATE) AS cohort_month, closed,
+         date_diff('day', CAST(start AS DATE), CAST(CASE WHEN closed THEN deleted ELSE TIMESTAMP '2025-01-01' END AS DATE)) AS days
+  FROM ends),
+known AS (SELECT * FROM lasted WHERE days >= 0),
+points AS (SELECT DISTINCT cohort_month, days FROM known WHERE closed UNION SELECT DISTINCT cohort_month, 0 FROM known),
+counted AS (
+  SELECT p.cohort_month, p.days, count(*) FILTER (WHERE k.days >= p.days) AS at_risk,
+         count(*) FILTER (WHERE k.closed AND k.days = p.days) AS closed
+  FROM points p JOIN known k ON k.cohort_month = p.cohort_month GROUP BY 1, 2)
+SELECT cohort_month, CAST(days AS INTEGER) AS days, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY cohort_month ORDER BY days) AS survival
+FROM counted"""
+)
+
+# The state of every month after every delivery is computed afresh.
+REVENUE_RESTATEMENTS_SQL = f"""WITH {_KEYED},
+numbers AS (SELECT DISTINCT batch_no FROM keyed WHERE batch_no > 0),
+targets AS (
+  SELECT n.batch_no, n.side, k.session_id, CAST(date_trunc('month', k.login_time) AS DATE) AS login_month,
+         CASE WHEN purchase_status = 'completed' THEN CAST(price AS DECIMAL(30, 6)) ELSE 0 END AS revenue
+  FROM (SELECT batch_no, 'after' AS side, batch_no AS upto FROM numbers
+        UNION ALL SELECT batch_no, 'before', batch_no - 1 FROM numbers) n
+  JOIN keyed k ON k.batch_no <= n.upto
+  QUALIFY row_number() OVER (PARTITION BY n.batch_no, n.side, session_id ORDER BY k.batch_no DESC, {_WINNER}) = 1),
+compared AS (
+  SELECT batch_no, login_month, session_id, max(revenue) FILTER (WHERE side = 'before') AS old, max(revenue) FILTER (WHERE side = 'after') AS new
+  FROM targets GROUP BY ALL)
+SELECT login_month, CAST(batch_no AS INTEGER) AS batch_no, CAST(round(coalesce(sum(old), 0), 2) AS DOUBLE) AS revenue_before,
+       count(*) FILTER (WHERE old IS NULL) AS new_sessions,
+       CAST(round(coalesce(sum(new) FILTER (WHERE old IS NULL), 0), 2) AS DOUBLE) AS new_revenue,
+       count(*) FILTER (WHERE old <> new) AS changed_sessions,
+       CAST(round(coalesce(sum(new - old) FILTER (WHERE old <> new), 0), 2) AS DOUBLE) AS correction,
+       CAST(round(sum(new), 2) AS DOUBLE) AS revenue_after
+FROM compared GROUP BY 1, 2 HAVING count(*) FILTER (WHERE old IS NULL OR old <> new) > 0"""
+
+
+def _text_drift(field: str) -> str:
+    value = _trim(f"CAST({field} AS VARCHAR)")
+    return f"""SELECT b.batch_no, '{field}' AS field,
+  (SELECT sum(abs(coalesce(d.share, 0) - coalesce(i.share, 0))) / 2
+   FROM (SELECT {value} AS v, count(*) / sum(count(*)) OVER () AS share FROM activity_batches x WHERE x.batch_no = b.batch_no GROUP BY 1) d
+   FULL JOIN (SELECT {value} AS v, count(*) / sum(count(*)) OVER () AS share FROM activity_raw GROUP BY 1) i
+   ON d.v IS NOT DISTINCT FROM i.v) AS drift,
+  (SELECT avg(CASE WHEN {value} IS NULL THEN 1 ELSE 0 END) FROM activity_batches x WHERE x.batch_no = b.batch_no) AS missing_share,
+  (SELECT avg(CASE WHEN {value} IS NULL THEN 1 ELSE 0 END) FROM activity_raw) AS baseline_missing_share
+FROM (SELECT DISTINCT batch_no FROM activity_batches) b"""
+
+
+def _number_drift(field: str) -> str:
+    number = _price(field) if field == "price" else field
+    return f"""SELECT * FROM (
+WITH seen AS (
+  SELECT batch_no, {number} AS x FROM activity_batches UNION ALL SELECT NULL, {number} FROM activity_raw),
+clean AS (SELECT batch_no, CASE WHEN NOT isnan(x) THEN x END AS x FROM seen),
+steps AS (
+  SELECT b.batch_no, c.x, sum(CASE WHEN c.batch_no IS NOT NULL THEN 1 ELSE 0 END) AS d, sum(CASE WHEN c.batch_no IS NULL THEN 1 ELSE 0 END) AS i
+  FROM (SELECT DISTINCT batch_no FROM activity_batches) b JOIN clean c ON c.batch_no IS NULL OR c.batch_no = b.batch_no
+  WHERE c.x IS NOT NULL GROUP BY 1, 2),
+shares AS (
+  SELECT batch_no, sum(d) OVER w / nullif(sum(d) OVER (PARTITION BY batch_no), 0) - sum(i) OVER w / nullif(sum(i) OVER (PARTITION BY batch_no), 0) AS gap
+  FROM steps WINDOW w AS (PARTITION BY batch_no ORDER BY x)),
+drifts AS (SELECT batch_no, max(abs(gap)) AS drift FROM shares GROUP BY 1),
+gone AS (SELECT batch_no, avg(CASE WHEN x IS NULL THEN 1 ELSE 0 END) AS share FROM clean GROUP BY 1)
+SELECT g.batch_no, '{field}' AS field, drift, g.share AS missing_share, (SELECT share FROM gone WHERE batch_no IS NULL) AS baseline_missing_share
+FROM gone g LEFT JOIN drifts USING (batch_no) WHERE g.batch_no IS NOT NULL)"""
+
+
+DELIVERY_DRIFT_SQL = " UNION ALL ".join(
+    [_text_drift(f) for f in ("state", "country", "job_title", "product_name", "purchase_status", "is_active")]
+    + [_number_drift(f) for f in ("price", "session_duration_minutes")]
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job SQL can state."""
     return {
@@ -937,4 +1017,7 @@ def reference_sql() -> dict[str, str]:
         "platform_rollup": PLATFORM_ROLLUP_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
         "revenue_by_state": REVENUE_BY_STATE_SQL,
+        "account_survival": ACCOUNT_SURVIVAL_SQL,
+        "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
+        "delivery_drift": DELIVERY_DRIFT_SQL,
     }
