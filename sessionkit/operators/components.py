@@ -5,12 +5,16 @@ half-steps: first the larger neighbours of a node move to its smallest one,
 then a node and its smaller neighbours do. Paths shorten by a constant factor
 each round, so a chain of n nodes settles in about log n rounds, and the links
 never grow in number. Rounds are stored, which ends their lineage; the driver
-sees two numbers per round.
+sees two numbers per round. The smallest neighbours are stored as well before
+links are joined with them: adaptive execution can split the links of a node
+with very many of them only in a join of plain tables.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +26,15 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("smallest"))
 
 
-def _larger_to_smallest(links: DataFrame) -> DataFrame:
+def _larger_to_smallest(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     both = links.union(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    centre = _smallest(both).select("node", F.least("node", "smallest").alias("smallest"))
+    centre = store(_smallest(both).select("node", F.least("node", "smallest").alias("smallest")))
     moved = both.where("other > node").join(centre, "node")
     return moved.select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct()
 
 
-def _self_to_smallest(links: DataFrame) -> DataFrame:
-    centre = _smallest(links)
+def _self_to_smallest(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    centre = store(_smallest(links))
     moved = links.join(centre, "node").where("other <> smallest")
     return moved.select(F.col("other").alias("node"), F.col("smallest").alias("other")).union(centre).distinct()
 
@@ -46,15 +50,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = work_dir(spark, "components", uuid.uuid4().hex)
     a, b = (F.col(c) for c in links.columns)
     stars = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
-    seen, step = None, 0
+    seen, tables = None, count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(tables)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     while True:
-        path = f"{folder}/{step}"
-        stars.write.parquet(path)
-        stars = spark.read.schema(stars.schema).parquet(path)
+        stars = store(stars)
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == seen:
             break
-        seen, step = state, step + 1
-        stars = _self_to_smallest(_larger_to_smallest(stars))
+        seen = state
+        stars = _self_to_smallest(store(_larger_to_smallest(stars, store)), store)
     members = stars.select("node", F.col("other").alias("component"))
     return members.union(members.select("component", "component").distinct())

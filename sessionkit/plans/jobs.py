@@ -440,7 +440,8 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.delivery_drift(read_activity_raw(spark, tables_dir), read_activity_batches(spark, tables_dir))
+    baseline, batches = read_activity_raw(spark, tables_dir), read_activity_batches(spark, tables_dir)
+    return deliveries.delivery_drift(baseline, batches, store=lambda counts: _stored(counts, "delivery_drift"))
 
 
 def refresh_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
