@@ -146,7 +146,8 @@ def learn_quality(
     labelled documents at most; None if no labelled document exists. NULL
     labels are left out; of contradicting labels of one id the higher counts."""
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label"))
-    chosen = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text")).join(sample_of(known, "id", rows), "id")
+    # Only the sampled labels are broadcast, so that no text has to be shuffled.
+    chosen = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text")).join(F.broadcast(sample_of(known, "id", rows)), "id")
     found = chosen.select("label", _measured("text").alias("x")).toPandas()
     return fit(np.stack(found["x"]), found["label"].to_numpy(float)) if len(found) else None
 
