@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.config import work_dir
-from sessionkit.operators import churn, cleaning, deliveries, features, identity, incremental, model, quality, reports, sequences, survival, usage
+from sessionkit.operators import churn, cleaning, deliveries, features, forecast, identity, incremental, model, quality, reports, sequences, survival, usage
 from sessionkit.plans import pipeline
 from sessionkit.sources import state
 from sessionkit.sources.files import read_materialized, run_stamp, write_once
@@ -28,6 +28,8 @@ from sessionkit.streaming import aggregates, feed, ingest
 
 # The instant open accounts are measured against in lifecycle and freshness.
 AS_OF = "2025-01-01 00:00:00"
+# The instant from which on revenue is forecast.
+FORECAST_FROM = "2024-08-01 00:00:00"
 # To be raised whenever incremental loads or streams compute something
 # differently, so that they start over instead of going on from old results.
 STATE_VERSION = 5
@@ -606,6 +608,11 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
+def predict_user_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = work_dir(spark, "predict_user_revenue", run_stamp())
+    return forecast.revenue_forecast(validated_sessions(spark, tables_dir), FORECAST_FROM, path)
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_retention(validated_sessions(spark, tables_dir))
 
